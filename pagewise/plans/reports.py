@@ -450,12 +450,12 @@ def generic_price_index_of(merged: DataFrame, base_year: str = "2018") -> DataFr
         F.sum(F.col("total_spending").cast("double")).alias("spending"),
         F.sum(F.col("total_dosage_units").cast("double")).alias("units"),
     )
-    per = per.withColumn("price", F.col("spending") / F.col("units"))
+    per = per.withColumn("price", F.try_divide(F.col("spending"), F.col("units")))
     # One row per generic and year, so each window partition holds at most one row per year.
     base = F.max(F.when(F.col("year") == base_year, F.col("price"))).over(
         Window.partitionBy("generic_name")
     )
-    return per.withColumn("index", 100 * F.col("price") / base)
+    return per.withColumn("index", F.try_divide(100 * F.col("price"), base))
 
 
 def generic_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
