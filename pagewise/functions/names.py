@@ -27,14 +27,20 @@ def _before_dot(c: Column) -> Column:
     return F.substring_index(c, ".", 1)
 
 
-def offset_field(path: Column | str, index: int) -> Column:
-    """Field ``index`` of the base name, cut at its first '.', as a bigint; NULL if not an integer."""
-    text = _before_dot(name_field(path, index))
+def integer_text(text: Column) -> Column:
+    """Base-10 integer text with optional minus sign as bigint; NULL otherwise."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
+def offset_field(path: Column | str, index: int, cut_at_dot: bool = True) -> Column:
+    """Field ``index`` of the base name (cut at its first '.') as a bigint; NULL if not an integer."""
+    text = name_field(path, index)
+    return integer_text(_before_dot(text) if cut_at_dot else text)
+
+
 def start_offset(path: Column | str) -> Column:
-    return offset_field(path, 2)
+    """Third field of the base name, as written, as a bigint."""
+    return offset_field(path, 2, cut_at_dot=False)
 
 
 def end_offset(path: Column | str) -> Column:
@@ -44,7 +50,7 @@ def end_offset(path: Column | str) -> Column:
 def landing_date(path: Column | str) -> Column:
     """Fifth field of the base name up to its '.', as a YYYY-MM-DD date; NULL if absent or invalid."""
     text = _before_dot(name_field(path, 4))
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def normalize_scheme(path: Column | str) -> Column:
