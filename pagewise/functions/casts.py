@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_FLOAT_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
+FLOAT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 
 # Accepted spellings of a flag, compared after trimming and lower-casing.
@@ -35,8 +35,7 @@ def strip_ws(c: Column | str) -> Column:
 def lenient_float(c: Column | str) -> Column:
     """Text to 32-bit float: a decimal number with optional exponent, or NaN/Infinity; else NULL."""
     t = strip_ws(c)
-    ok = t.rlike(DECIMAL_PATTERN) | t.rlike(SPECIAL_FLOAT_PATTERN)
-    return F.when(ok, t.try_cast("float"))
+    return F.when(t.rlike(FLOAT_PATTERN), t.try_cast("float"))
 
 
 def lenient_decimal(c: Column | str) -> Column:
@@ -52,8 +51,7 @@ def lenient_int(c: Column | str) -> Column:
     outside the 32-bit range and any other text give NULL.
     """
     t = strip_ws(c)
-    whole = F.regexp_extract(t, r"^[+-]?[0-9]+", 0)
-    return F.when(t.rlike(INTEGER_PATTERN), whole.try_cast("int"))
+    return F.when(t.rlike(INTEGER_PATTERN), F.substring_index(t, ".", 1).try_cast("int"))
 
 
 def lenient_bool(c: Column | str) -> Column:
