@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagewise.session import shared_dir
+
 BUCKETS_PER_OCTAVE = 16
 # Keeps every positive bucket above 0 (doubles reach down to 2^-1074).
 BUCKET_OFFSET = 1100 * BUCKETS_PER_OCTAVE
@@ -37,7 +39,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group: n and, for each p in ``percents`` (whole percent), the value at 1-based
     position ceil(p/100 * n) of the ascending order. ``value`` must be finite and non-NULL."""
-    base = df.select(F.col(group), F.col(value), ordered_bucket(F.col(value)).alias("_bucket"))
+    shared_dir(df.sparkSession)
+    # Read twice (bucket counts, then the chosen buckets): pin it so its inputs are computed once.
+    base = df.select(F.col(group), F.col(value), ordered_bucket(F.col(value)).alias("_bucket")).checkpoint()
     counts = base.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     by_group = Window.partitionBy(group)
     running = Window.partitionBy(group).orderBy("_bucket").rowsBetween(

@@ -94,17 +94,17 @@ def normalize(
 ) -> DataFrame:
     """Wide text records to the typed long layout (unpivot, cast, rename) in one stage.
 
-    Identifiers are cast once per record, before the unpivot; metrics are cast inside the
-    per-period structs, so each value is parsed exactly once.
+    Identifiers are cast once per record, before the unpivot; the metrics are unpivoted as text
+    and cast after it, so each value is parsed exactly once and the generated code holds one cast
+    per metric rather than one per metric and period.
     """
     ids = [
         typed(c, spec.types.get(c, "text")).alias(spec.renames[c]) for c in spec.identifiers
     ]
-    long = _unpivot(
-        df,
-        spec,
-        [F.col(c) for c in keep] + ids,
-        lambda m, src: typed(src, spec.types.get(m, "text")),
-        lambda m: spec.renames[m],
+    long = _unpivot(df, spec, [F.col(c) for c in keep] + ids, lambda m, src: F.col(src))
+    return long.select(
+        *keep,
+        *[spec.renames[c] for c in spec.identifiers],
+        *[typed(m, spec.types.get(m, "text")).alias(spec.renames[m]) for m in spec.metrics],
+        spec.period_column,
     )
-    return long.select(*keep, *spec.long_columns)

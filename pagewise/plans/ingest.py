@@ -246,3 +246,39 @@ def daily_spending_run(
         run_date,
     )
     return result.table
+
+
+def no_records(spark: SparkSession, spec: DatasetSpec = SPENDING) -> DataFrame:
+    """An empty DataFrame of landed records (file path plus the all-text fields)."""
+    schema = f"{spec.file_column} string, " + ", ".join(f"`{c}` string" for c in spec.wide_fields)
+    return spark.createDataFrame([], schema)
+
+
+def run_daily(
+    spark: SparkSession,
+    fetcher: dict,
+    landing_root: str,
+    table_root: str,
+    run_date: dt.date,
+    page_size: int = 1000,
+) -> IngestResult:
+    """One scheduled day against a live landing zone and table root.
+
+    Lands every remote record past the cursor under ``landing_root``, then merges every landed
+    file that the manifest under ``table_root`` does not hold yet (earlier leftovers included) and
+    commits the manifest. Running it again the same day changes nothing.
+    """
+    empty_listing = spark.createDataFrame([], "path string, size_bytes bigint, modified_at timestamp")
+    work = f"{table_root.rstrip('/')}/runs/{run_date.isoformat()}-{run_dir(spark, 'daily').rsplit('-', 1)[-1]}"
+    return daily_run(
+        spark,
+        fetcher,
+        empty_listing,
+        no_records(spark),
+        landing_root,
+        processed_store(spark, table_root),
+        manifest_store(spark, table_root),
+        work,
+        run_date,
+        page_size,
+    )

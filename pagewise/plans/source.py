@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagewise.functions.json_record import parse_record
 from pagewise.session import run_dir
-from pagewise.sources.tables import source_records
+from pagewise.sources.tables import source_records_spread as source_records
 from pagewise.sources.versioned import write_quarantine
 from pagewise.spec import SPENDING
 

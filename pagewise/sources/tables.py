@@ -12,10 +12,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores over all cores.
+
+    Record jobs spend most of their time per value (parsing and typing text), so a small input
+    that arrives as one or two splits (a daily increment, a compact file) would otherwise run on
+    one core. Large inputs already have many splits and are returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def landed_records(spark: SparkSession, data_dir: str, spec: DatasetSpec = SPENDING) -> DataFrame:
     """Landed records (file path plus the all-text record fields), as an earlier read left them."""
     df = read_table(spark, data_dir, "spending_records")
-    return df.select(spec.file_column, *spec.wide_fields)
+    return spread(df.select(spec.file_column, *spec.wide_fields))
 
 
 def processed_table(spark: SparkSession, data_dir: str, spec: DatasetSpec = SPENDING) -> DataFrame:
@@ -36,3 +49,8 @@ def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remote dataset: one raw JSON record per offset."""
     return read_table(spark, data_dir, "source_records").select("row_offset", "record")
+
+
+def source_records_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remote dataset for per-record parsing, spread over all cores when it is small."""
+    return spread(source_records(spark, data_dir))
