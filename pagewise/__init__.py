@@ -8,6 +8,14 @@ streaming forms of the ingest, and approximate summaries. Everything is expresse
 DataFrame, Python Data Source and Structured Streaming APIs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from pagewise.spec import SPENDING, DatasetSpec
 
+# Ship this package's functions and classes (pandas functions, Python Data Sources) to executors
+# by value, so Python workers do not need the package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["SPENDING", "DatasetSpec"]

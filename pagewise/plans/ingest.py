@@ -47,12 +47,42 @@ def manifest_store(spark: SparkSession, root: str, seed: str | None = None) -> V
     return VersionedTable(spark, f"{root}/manifest", MANIFEST_SCHEMA, seed)
 
 
-def upsert_keep_best(table: VersionedTable, batch: DataFrame, spec: DatasetSpec = SPENDING) -> str:
+# Largest number of distinct batch keys that the merge broadcasts (about 100 bytes each).
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def touched_keys_merge(current: DataFrame, batch: DataFrame, keys: DataFrame, spec: DatasetSpec = SPENDING) -> DataFrame:
+    """Merge when ``current`` already holds one row per key and ``keys`` (the batch's keys) is small.
+
+    Rows of untouched keys stream through a broadcast anti join without being shuffled; only the
+    touched rows and the batch go through keep-best.
+    """
+    cols = spec.long_columns
+    probe = keys.select(*[F.col(k).alias(f"_k_{k}") for k in spec.key])
+    on = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in spec.key]
+    untouched = current.join(F.broadcast(probe), on, "left_anti").select(*cols)
+    touched = current.join(F.broadcast(probe), on, "left_semi").select(*cols)
+    return untouched.unionByName(keep_best(touched.unionByName(batch.select(*cols)), spec=spec))
+
+
+def upsert_keep_best(
+    table: VersionedTable,
+    batch: DataFrame,
+    spec: DatasetSpec = SPENDING,
+    broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT,
+) -> str:
     """Merge a normalized batch into the table by keep-best and write the result as a new version.
 
     An absent table is created. The merge reads the current version and writes the next one, so
-    it never overwrites what it reads and never falls back to a plain append.
+    it never overwrites what it reads and never falls back to a plain append. When the current
+    version was written by a merge (so it has one row per key) and the batch touches at most
+    ``broadcast_keys_limit`` keys, only the touched keys are reshuffled; otherwise (a legacy seed
+    table that may hold duplicates, or a very large batch) the whole union goes through keep-best.
     """
+    if table.has_versions():
+        keys = batch.select(*spec.key).distinct()
+        if keys.count() <= broadcast_keys_limit:
+            return table.write(touched_keys_merge(table.read(), batch, keys, spec))
     return table.write(merge_keep_best(table.read(), batch, spec))
 
 
@@ -90,7 +120,9 @@ def ingest_new_files(
     batch_records = records.join(
         readable_new.select(F.col("path").alias(SPENDING.file_column)), SPENDING.file_column, "left_semi"
     )
-    table_path = upsert_keep_best(table, normalize(batch_records))
+    staged = f"{work}/batch"
+    normalize(batch_records).write.mode("errorifexists").parquet(staged)
+    table_path = upsert_keep_best(table, spark.read.schema(SPENDING.long_schema).parquet(staged))
     manifest.write(old.select("path").unionByName(readable_new).distinct())
     return IngestResult(
         spark.read.schema(SPENDING.long_schema).parquet(table_path), table_path, counts.n, counts.ok, report_path

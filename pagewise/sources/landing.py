@@ -53,8 +53,15 @@ def read_landed_json(
 
 
 def all_fields_null(spec: DatasetSpec = SPENDING) -> Column:
-    """True for a record whose every field is NULL: the mark of a cut-off file."""
-    return F.coalesce(*[F.col(c) for c in spec.wide_fields]).isNull()
+    """True for a record whose every field is NULL: the mark of a cut-off file.
+
+    Written as a conjunction of IS NULL tests so that, as a filter, it is pushed into the Parquet
+    scan and row groups without NULLs are skipped from their statistics.
+    """
+    cond = F.col(spec.wide_fields[0]).isNull()
+    for c in spec.wide_fields[1:]:
+        cond = cond & F.col(c).isNull()
+    return cond
 
 
 def unreadable_files(records: DataFrame, spec: DatasetSpec = SPENDING) -> DataFrame:

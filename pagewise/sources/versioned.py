@@ -64,6 +64,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_path() is not None
 
+    def has_versions(self) -> bool:
+        """True once a version has been written here (a seed alone does not count)."""
+        return bool(committed_versions(self.spark, self.root))
+
     def read(self) -> DataFrame:
         """The current version; an empty table of the given schema when there is none yet."""
         path = self.current_path()

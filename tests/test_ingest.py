@@ -90,3 +90,28 @@ def test_resumable_extract_lands_everything_past_cursor(spark, sf001):
     names = {r.file_name for r in out.select("file_name").distinct().collect()}
     assert all(n.startswith(f"spending_data_") and n.endswith("_2025-12-31.json") for n in names)
     assert min(int(n.split("_")[2]) for n in names) == cursor
+
+
+def test_touched_keys_merge_equals_full_merge(spark, sf001):
+    from pagewise.operators.keep_best import keep_best
+    from pagewise.plans.merge import merge_keep_best, normalized_batch
+    from pagewise.sources.tables import processed_table
+
+    current = keep_best(processed_table(spark, sf001))
+    batch = normalized_batch(landed_records(spark, sf001))
+    keys = batch.select("brand_name", "generic_name", "manufacturer_name", "year").distinct()
+    fast = ingest.touched_keys_merge(current, batch, keys)
+    full = merge_keep_best(current, batch)
+    assert fast.count() == full.count()
+    assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_second_merge_uses_versions_and_stays_idempotent(spark, sf001):
+    work = run_dir(spark, "test-two-merges")
+    table = ingest.processed_store(spark, work, f"{sf001}/processed_spending.parquet")
+    batch = ingest.normalized_batch(landed_records(spark, sf001))
+    first = spark.read.parquet(ingest.upsert_keep_best(table, batch))
+    second = spark.read.parquet(ingest.upsert_keep_best(table, batch))
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
