@@ -145,7 +145,7 @@ def land_records(
     if last is None or last < start:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
     refuse_landed_ranges(listing, start)
-    pages = build_pages(records, start, page_size, run_date, int(last))
+    pages = stage_pages(spark, build_pages(records, start, page_size, run_date, int(last)), f"{staging}-pages")
     publish_pages(spark, pages, landing_root, staging)
     page = (F.lit(start) + F.floor((F.col("row_offset") - start) / page_size) * page_size).cast("bigint")
     return (
@@ -156,6 +156,12 @@ def land_records(
     )
 
 
+def stage_pages(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
+    """Write built pages once so that publishing and reporting read them instead of rebuilding."""
+    pages.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def resumable_extract_into(
     spark: SparkSession,
     fetcher: dict,
@@ -193,8 +199,8 @@ def page_files(
     last = records.agg(F.max("row_offset")).first()[0]
     if last is None or last < start:
         return spark.createDataFrame([], "file_name string, page_start bigint, page_end bigint, record_count bigint, body string")
-    pages = build_pages(records, start, page_size, run_date, int(last))
     work = run_dir(spark, "page_files")
+    pages = stage_pages(spark, build_pages(records, start, page_size, run_date, int(last)), f"{work}/pages")
     publish_pages(spark, pages, f"{work}/landing", f"{work}/bodies")
     return pages
 
