@@ -81,3 +81,21 @@ def readable_records(records: DataFrame, spec: DatasetSpec = SPENDING) -> DataFr
 def json_files(listing: DataFrame) -> DataFrame:
     """Listing entries whose name ends in '.json' (case-sensitive)."""
     return listing.where(F.col("path").endswith(".json"))
+
+
+def read_json_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Paths from a JSON manifest of the form {"processed_files": [uri, ...]}.
+
+    Used to adopt a manifest kept as a single JSON document. A missing file, or a document
+    without the key, is the empty set; any other read error fails.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    empty = spark.createDataFrame([], "path string")
+    if not fs.exists(p):
+        return empty
+    doc = spark.read.option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    if "processed_files" not in doc.columns:
+        return empty
+    return doc.select(F.explode("processed_files").alias("path")).distinct()

@@ -137,3 +137,15 @@ def test_tokens(spark):
     assert counts["Hello"] == 5 and counts["Spark"] == 1 and counts["a"] == 1 and counts["A"] == 1
     assert counts[""] == 2
     assert sum(counts.values()) == 11 + 3 + 1
+
+
+def test_json_manifest_adoption(spark, tmp_path):
+    from pagewise.sources.landing import read_json_manifest
+
+    doc = tmp_path / "processed_files.json"
+    doc.write_text('{"processed_files": ["s3a://b/l/a.json", "s3a://b/l/b.json", "s3a://b/l/a.json"]}')
+    assert sorted(r.path for r in read_json_manifest(spark, str(doc)).collect()) == ["s3a://b/l/a.json", "s3a://b/l/b.json"]
+    assert read_json_manifest(spark, str(tmp_path / "absent.json")).count() == 0
+    other = tmp_path / "other.json"
+    other.write_text('{"something_else": 1}')
+    assert read_json_manifest(spark, str(other)).count() == 0
