@@ -474,3 +474,66 @@ SELECT a.generic_name, a.year, a.spending, a.units, a.spending / a.units AS pric
   100 * (a.spending / a.units) / (b.spending / b.units) AS index
 FROM per a LEFT JOIN per b ON a.generic_name IS NOT DISTINCT FROM b.generic_name AND b.year = '2018'"""
 ).replace("\n, per AS", ", per AS")
+
+
+# --- market_entries ---------------------------------------------------------------------------
+
+def market_entries_of(merged: DataFrame) -> DataFrame:
+    """Per generic name and year: manufacturers selling it, entering it and leaving it.
+
+    A manufacturer sells a generic in a year when its rows for that generic and year (any brand)
+    have positive finite spending. It enters in its first such year (unless that is the first
+    period, where entry cannot be told from earlier sales) and leaves in the year after its last
+    such year (if that is still a period of the data).
+    """
+    first, last = SPENDING.periods[0], SPENDING.periods[-1]
+    sells = (
+        manufacturer_rows(merged)
+        .where(finite("total_spending") & (F.col("total_spending") > 0))
+        .select("generic_name", "manufacturer_name", F.col("year").cast("int").alias("y"))
+        .distinct()
+    )
+    span = sells.groupBy("generic_name", "manufacturer_name").agg(F.min("y").alias("_first"), F.max("y").alias("_last"))
+    active = sells.groupBy("generic_name", "y").agg(F.count(F.lit(1)).alias("active"))
+    entered = span.where(F.col("_first") > int(first)).groupBy("generic_name", F.col("_first").alias("y")).agg(
+        F.count(F.lit(1)).alias("entrants")
+    )
+    left = span.where(F.col("_last") < int(last)).groupBy("generic_name", (F.col("_last") + 1).alias("y")).agg(
+        F.count(F.lit(1)).alias("exits")
+    )
+    on = ["generic_name", "y"]
+    years = active.select(*on).unionByName(entered.select(*on)).unionByName(left.select(*on)).distinct()
+    out = years
+    for part, name in ((active, "active"), (entered, "entrants"), (left, "exits")):
+        p = part.select(*[F.col(c).alias(f"_{name}_{c}") for c in on], name)
+        out = out.join(p, [F.col(c).eqNullSafe(F.col(f"_{name}_{c}")) for c in on], "left").drop(
+            *[f"_{name}_{c}" for c in on]
+        )
+    return out.select(
+        "generic_name",
+        F.col("y").cast("string").alias("year"),
+        F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
+        F.coalesce("entrants", F.lit(0)).cast("bigint").alias("entrants"),
+        F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits"),
+    )
+
+
+def market_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_entries_of(merged_spending(spark, data_dir))
+
+
+MARKET_ENTRIES_SQL = with_merged(
+    """, s AS (SELECT DISTINCT generic_name, manufacturer_name, CAST(year AS INTEGER) AS y FROM merged
+  WHERE manufacturer_name IS NOT NULL AND manufacturer_name <> 'Overall' AND total_spending > 0
+    AND NOT isnan(total_spending) AND NOT isinf(total_spending)),
+span AS (SELECT generic_name, manufacturer_name, min(y) AS f, max(y) AS l FROM s GROUP BY ALL),
+a AS (SELECT generic_name, y, count(*) AS active FROM s GROUP BY ALL),
+e AS (SELECT generic_name, f AS y, count(*) AS entrants FROM span WHERE f > 2018 GROUP BY ALL),
+x AS (SELECT generic_name, l + 1 AS y, count(*) AS exits FROM span WHERE l < 2022 GROUP BY ALL),
+k AS (SELECT generic_name, y FROM a UNION SELECT generic_name, y FROM e UNION SELECT generic_name, y FROM x)
+SELECT k.generic_name, CAST(k.y AS VARCHAR) AS year, coalesce(a.active, 0) AS active,
+  coalesce(e.entrants, 0) AS entrants, coalesce(x.exits, 0) AS exits
+FROM k LEFT JOIN a ON a.generic_name IS NOT DISTINCT FROM k.generic_name AND a.y = k.y
+LEFT JOIN e ON e.generic_name IS NOT DISTINCT FROM k.generic_name AND e.y = k.y
+LEFT JOIN x ON x.generic_name IS NOT DISTINCT FROM k.generic_name AND x.y = k.y"""
+).replace("\n, s AS", ", s AS")

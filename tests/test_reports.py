@@ -20,6 +20,7 @@ CASES = [
     (reports.manufacturer_portfolio, reports.MANUFACTURER_PORTFOLIO_SQL),
     (reports.median_spending_by_year, reports.MEDIAN_SPENDING_BY_YEAR_SQL),
     (reports.generic_price_index, reports.GENERIC_PRICE_INDEX_SQL),
+    (reports.market_entries, reports.MARKET_ENTRIES_SQL),
 ]
 
 
