@@ -95,3 +95,13 @@ def test_merge_order_does_not_matter(spark, sf0001):
         results.append(spark.read.parquet(path))
     for other in results[1:]:
         assert results[0].exceptAll(other).count() == 0 and other.exceptAll(results[0]).count() == 0
+
+
+def test_normalize_equals_unpivot_then_types_then_rename(spark, sf0001):
+    from pagewise.operators.reshape import apply_types, normalize, rename_columns
+
+    records = landed_records(spark, sf0001)
+    stepwise = rename_columns(apply_types(unpivot_periods(records)))
+    one_stage = normalize(records)
+    assert stepwise.schema == one_stage.schema
+    assert stepwise.exceptAll(one_stage).count() == 0 and one_stage.exceptAll(stepwise).count() == 0

@@ -62,3 +62,29 @@ def test_keep_best_stream_restart_resumes(spark, sf001):
     stream_ingest.ingest_stream(stream(), table, ckpt, f"{work}/q")
     assert table.current_path() == first_versions  # nothing new: no batch, no new version
     same(table.read(), ingest.full_reload(spark, sf001))
+
+
+def test_stream_over_landed_json_pages_equals_batch(spark, sf0001):
+    import datetime as dt
+
+    from pagewise.plans.extract import paged_read_waves, land_records, table_fetcher
+    from pagewise.plans.ingest import ingest_new_files, manifest_store, processed_store
+    from pagewise.sources.landing import list_files, read_landed_json
+
+    work = run_dir(spark, "test-json-stream")
+    landing_root = f"{work}/landing"
+    empty = spark.createDataFrame([], "path string, size_bytes bigint, modified_at timestamp")
+    rows = paged_read_waves(spark, table_fetcher(sf0001), 0, 40, f"{work}/pages")
+    land_records(spark, rows, empty, 0, 40, dt.date(2026, 2, 1), landing_root, f"{work}/bodies")
+    listing = list_files(spark, landing_root)
+    batch = ingest_new_files(
+        spark, listing, read_landed_json(spark, landing_root),
+        processed_store(spark, f"{work}/batch"), manifest_store(spark, f"{work}/batch"), f"{work}/batch-run",
+    )
+    streamed = stream_ingest.ingest_stream(
+        stream_ingest.landing_stream(spark, landing_root, files_per_batch=2),
+        processed_store(spark, f"{work}/stream"),
+        f"{work}/checkpoint",
+        f"{work}/quarantine",
+    )
+    same(streamed, batch.table)
