@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pagewise.operators.keep_best import keep_best
 from pagewise.operators.reshape import normalize
 from pagewise.plans.extract import DEFAULT_RUN_DATE, resumable_extract_into, table_fetcher
-from pagewise.plans.landing import manifest_after, new_files_of, unreadable_paths
+from pagewise.plans.landing import new_files_of, unreadable_paths
 from pagewise.plans.merge import merge_keep_best, merged_spending, normalized_batch
 from pagewise.plans.records import readable_listed_records
 from pagewise.plans.sql import keep_best_sql, merged_sql, normalize_sql
