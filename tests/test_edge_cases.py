@@ -130,8 +130,8 @@ def test_manifest_cases(spark):
 
 
 def test_tokens(spark):
-    # The first sentence is the classic cluster smoke-test input.
-    texts = ["Hello Spark Hello Python Hello Airflow Hello Docker and Hello Yusuf", "a  A", "", None]
+    # Made-up sentences: one word five times among six single words, a double space, empty, NULL.
+    texts = ["Hello Spark Hello Python Hello Stream Hello Docker and Hello World", "a  A", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     counts = {r.word: r["count"] for r in word_count(df, "text").collect()}
     assert counts["Hello"] == 5 and counts["Spark"] == 1 and counts["a"] == 1 and counts["A"] == 1
