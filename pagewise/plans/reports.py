@@ -180,7 +180,7 @@ YOY_GROWTH_SQL = with_merged(
 FROM merged a LEFT JOIN merged b
   ON a.brand_name IS NOT DISTINCT FROM b.brand_name AND a.generic_name IS NOT DISTINCT FROM b.generic_name
  AND a.manufacturer_name IS NOT DISTINCT FROM b.manufacturer_name
- AND CAST(b.year AS INTEGER) = CAST(a.year AS INTEGER) - 1
+ AND TRY_CAST(b.year AS INTEGER) = TRY_CAST(a.year AS INTEGER) - 1
 WHERE a.year IN ('2019', '2020', '2021', '2022')"""
 )
 
@@ -330,7 +330,7 @@ def market_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 MARKET_PRESENCE_SQL = with_merged(
     """SELECT brand_name, generic_name, manufacturer_name, min(year) AS first_year, max(year) AS last_year,
   CAST(count(*) AS INTEGER) AS years_with_sales,
-  CAST(max(CAST(year AS INTEGER)) - min(CAST(year AS INTEGER)) + 1 - count(*) AS INTEGER) AS gap_years
+  CAST(max(TRY_CAST(year AS INTEGER)) - min(TRY_CAST(year AS INTEGER)) + 1 - count(*) AS INTEGER) AS gap_years
 FROM merged WHERE total_spending IS NOT NULL AND NOT isnan(total_spending) AND NOT isinf(total_spending)
   AND total_spending <> 0
 GROUP BY brand_name, generic_name, manufacturer_name"""
@@ -490,7 +490,8 @@ def market_entries_of(merged: DataFrame) -> DataFrame:
     sells = (
         manufacturer_rows(merged)
         .where(finite("total_spending") & (F.col("total_spending") > 0))
-        .select("generic_name", "manufacturer_name", F.col("year").cast("int").alias("y"))
+        .select("generic_name", "manufacturer_name", F.col("year").try_cast("int").alias("y"))
+        .where(F.col("y").isNotNull())
         .distinct()
     )
     span = sells.groupBy("generic_name", "manufacturer_name").agg(F.min("y").alias("_first"), F.max("y").alias("_last"))
@@ -523,8 +524,8 @@ def market_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MARKET_ENTRIES_SQL = with_merged(
-    """, s AS (SELECT DISTINCT generic_name, manufacturer_name, CAST(year AS INTEGER) AS y FROM merged
-  WHERE manufacturer_name IS NOT NULL AND manufacturer_name <> 'Overall' AND total_spending > 0
+    """, s AS (SELECT DISTINCT generic_name, manufacturer_name, TRY_CAST(year AS INTEGER) AS y FROM merged
+  WHERE TRY_CAST(year AS INTEGER) IS NOT NULL AND manufacturer_name IS NOT NULL AND manufacturer_name <> 'Overall' AND total_spending > 0
     AND NOT isnan(total_spending) AND NOT isinf(total_spending)),
 span AS (SELECT generic_name, manufacturer_name, min(y) AS f, max(y) AS l FROM s GROUP BY ALL),
 a AS (SELECT generic_name, y, count(*) AS active FROM s GROUP BY ALL),

@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a new local folder only in local mode."""
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if base and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
