@@ -213,3 +213,16 @@ SELECT 'spending_data_' || s || '_' || least(s + 1000, m.last + 1) || '_2025-12-
 FROM r, m GROUP BY s, m.last"""
 
 PAGED_READ_SQL = "SELECT row_offset, record FROM source_records WHERE row_offset >= 0"
+
+
+def _resumable_extract_sql(page_size: int = 1000, run_date: str = "2025-12-31") -> str:
+    from pagewise.plans.landing import HIGH_WATER_MARK_SQL
+
+    return f"""WITH c AS ({HIGH_WATER_MARK_SQL}), m AS (SELECT max(row_offset) AS last FROM source_records),
+r AS (SELECT s.row_offset, s.record, c.next_offset + (s.row_offset - c.next_offset) // {page_size} * {page_size} AS ps
+  FROM source_records s, c WHERE s.row_offset >= c.next_offset)
+SELECT 'spending_data_' || ps || '_' || least(ps + {page_size}, m.last + 1) || '_{run_date}.json' AS file_name,
+  row_offset, record FROM r, m"""
+
+
+RESUMABLE_EXTRACT_SQL = _resumable_extract_sql()

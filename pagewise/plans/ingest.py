@@ -314,3 +314,26 @@ def run_daily(
         run_date,
         page_size,
     )
+
+
+def _daily_run_sql(page_size: int = 1000) -> str:
+    from pagewise.plans.landing import HIGH_WATER_MARK_SQL
+
+    fields = ", ".join(
+        f"CASE WHEN json_valid(record) THEN json_extract_string(record, '$.{c}') END AS \"{c}\""
+        for c in SPENDING.wide_fields
+    )
+    pages = f"""(SELECT {fields} FROM (
+  SELECT s.row_offset, s.record, (s.row_offset - c.next_offset) // {page_size} AS pg
+  FROM source_records s, ({HIGH_WATER_MARK_SQL}) c WHERE s.row_offset >= c.next_offset) n
+WHERE pg NOT IN (SELECT (s.row_offset - c.next_offset) // {page_size} FROM source_records s, ({HIGH_WATER_MARK_SQL}) c
+  WHERE s.row_offset >= c.next_offset AND NOT coalesce(CASE WHEN json_valid(s.record) THEN json_type(s.record) = 'OBJECT' END, false)))"""
+    return keep_best_sql(
+        f"SELECT {', '.join(SPENDING.long_columns)} FROM processed_spending UNION ALL "
+        + normalize_sql(_new_readable_sql())
+        + " UNION ALL "
+        + normalize_sql(pages)
+    )
+
+
+DAILY_SPENDING_RUN_SQL = _daily_run_sql()

@@ -93,3 +93,12 @@ def streaming_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(log).groupBy("landing_day").agg(
         F.max("files").alias("files"), F.max("empty_files").alias("empty_files"), F.max("records").alias("records")
     )
+
+
+def _streaming_high_water_mark_sql() -> str:
+    from pagewise.plans.landing import HIGH_WATER_MARK_SQL
+
+    return f"SELECT h.next_offset, (SELECT count(*) FROM landing_files) AS files_seen FROM ({HIGH_WATER_MARK_SQL}) h"
+
+
+STREAMING_HIGH_WATER_MARK_SQL = _streaming_high_water_mark_sql()

@@ -21,6 +21,7 @@ CASES = [
     (ingest.append_batch, records.APPEND_BATCH_SQL),
     (extract.page_files, extract.PAGE_FILES_SQL),
     (extract.paged_read, extract.PAGED_READ_SQL),
+    (extract.resumable_extract, extract.RESUMABLE_EXTRACT_SQL),
 ]
 
 
@@ -115,3 +116,7 @@ def test_second_merge_uses_versions_and_stays_idempotent(spark, sf001):
     first = spark.read.parquet(ingest.upsert_keep_best(table, batch))
     second = spark.read.parquet(ingest.upsert_keep_best(table, batch))
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_daily_spending_run_matches_sql(spark, sf001):
+    assert_same(ingest.daily_spending_run(spark, sf001), duck(sf001), ingest.DAILY_SPENDING_RUN_SQL)

@@ -87,3 +87,12 @@ def test_stream_over_landed_json_pages_equals_batch(spark, sf0001):
         f"{work}/quarantine",
     )
     same(streamed, batch.table)
+
+
+def test_streaming_jobs_match_sql(spark, sf001):
+    from pagewise.streaming.counts import STREAMING_HIGH_WATER_MARK_SQL
+    from tests.compare import assert_same, duck
+
+    con = duck(sf001)
+    assert_same(counts.streaming_high_water_mark(spark, sf001), con, STREAMING_HIGH_WATER_MARK_SQL)
+    assert_same(stream_extract.streaming_extract(spark, sf001), con, extract.RESUMABLE_EXTRACT_SQL)
