@@ -337,3 +337,23 @@ WHERE pg NOT IN (SELECT (s.row_offset - c.next_offset) // {page_size} FROM sourc
 
 
 DAILY_SPENDING_RUN_SQL = _daily_run_sql()
+
+
+def _table_diff_sql() -> str:
+    cols = SPENDING.long_columns
+    before = keep_best_sql("SELECT * FROM processed_spending")
+    same = " AND ".join(
+        f"(a.{c} IS NOT DISTINCT FROM b.{c} OR (isnan(a.{c}) AND isnan(b.{c})))"
+        if SPENDING.long_schema[c].dataType.simpleString() == "float"
+        else f"a.{c} IS NOT DISTINCT FROM b.{c}"
+        for c in cols
+    )
+    on = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in SPENDING.key)
+    return f"""WITH a AS ({merged_sql()}), b AS ({before})
+SELECT a.brand_name, a.generic_name, a.manufacturer_name, a.year,
+  CASE WHEN b.year IS NULL THEN 'added' WHEN {same} THEN 'unchanged' ELSE 'changed' END AS status,
+  b.total_spending AS before_spending, a.total_spending AS after_spending
+FROM a LEFT JOIN b ON {on}"""
+
+
+PROCESSED_TABLE_DIFF_SQL = _table_diff_sql()

@@ -42,3 +42,24 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     ).otherwise(F.array(F.struct(F.lit("<invalid>").alias("field"), F.lit("invalid_json").alias("issue"))))
     return parsed.select(F.inline(issues)).groupBy("field", "issue").agg(F.count(F.lit(1)).alias("records"))
+
+
+def _schema_drift_sql() -> str:
+    names = ", ".join(f"'{c}'" for c in SPENDING.wide_fields)
+    ok = "coalesce(CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' END, false)"
+    return f"""WITH v AS (SELECT row_offset, record FROM source_records WHERE {ok}),
+k AS (SELECT row_offset, unnest(json_keys(record)) AS field FROM v),
+f AS (SELECT unnest([{names}]) AS field)
+SELECT '<invalid>' AS field, 'invalid_json' AS issue, count(*) AS records FROM source_records WHERE NOT {ok}
+HAVING count(*) > 0
+UNION ALL
+SELECT field, 'unexpected', count(DISTINCT row_offset) FROM k WHERE field NOT IN ({names}) GROUP BY field
+UNION ALL
+SELECT f.field, 'missing', count(*) FROM v, f WHERE json_extract(v.record, '$."' || f.field || '"') IS NULL
+  AND NOT list_contains(json_keys(v.record), f.field) GROUP BY f.field
+UNION ALL
+SELECT f.field, 'not_text', count(*) FROM v, f WHERE list_contains(json_keys(v.record), f.field)
+  AND json_type(v.record, '$."' || f.field || '"') <> 'VARCHAR' GROUP BY f.field"""
+
+
+SCHEMA_DRIFT_SQL = _schema_drift_sql()

@@ -22,6 +22,7 @@ CASES = [
     (extract.page_files, extract.PAGE_FILES_SQL),
     (extract.paged_read, extract.PAGED_READ_SQL),
     (extract.resumable_extract, extract.RESUMABLE_EXTRACT_SQL),
+    (ingest.processed_table_diff, ingest.PROCESSED_TABLE_DIFF_SQL),
 ]
 
 

@@ -73,3 +73,9 @@ def test_schema_drift_counts(spark, sf001):
                 missing[f] = missing.get(f, 0) + 1
     assert drift.get(("<invalid>", "invalid_json"), 0) == invalid
     assert {k[0]: v for k, v in drift.items() if k[1] == "missing"} == missing
+
+
+def test_schema_drift_matches_sql(spark, sf001):
+    from tests.compare import assert_same, duck
+
+    assert_same(source.schema_drift(spark, sf001), duck(sf001), source.SCHEMA_DRIFT_SQL)
