@@ -30,3 +30,16 @@ def test_components_match_union_find(spark, sf001):
     expected = {m: (min(v), len(v)) for v in members.values() for m in v}
     got = {r.manufacturer_name: (r.component, r.component_size) for r in manufacturer_components(spark, sf001).collect()}
     assert got == expected
+
+
+def test_components_on_made_up_rows(spark):
+    from pagewise.operators.components import connected_components
+
+    # Made-up links: a-b share g1, b-c share g2, d alone, e-f share g3, NULL groups are dropped.
+    links = [("a", "g1"), ("b", "g1"), ("b", "g2"), ("c", "g2"), ("e", "g3"), ("f", "g3"), ("e", "g3")]
+    nodes = spark.createDataFrame([(n,) for n in "abcdef"], "node string")
+    edges = spark.createDataFrame(links, "node string, group string")
+    got = {r.node: (r.component, r.component_size) for r in connected_components(nodes, edges).collect()}
+    assert got == {
+        "a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1), "e": ("e", 2), "f": ("e", 2),
+    }

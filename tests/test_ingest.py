@@ -121,3 +121,26 @@ def test_second_merge_uses_versions_and_stays_idempotent(spark, sf001):
 
 def test_daily_spending_run_matches_sql(spark, sf001):
     assert_same(ingest.daily_spending_run(spark, sf001), duck(sf001), ingest.DAILY_SPENDING_RUN_SQL)
+
+
+def test_page_files_round_trip(spark, sf0001):
+    import glob
+
+    from pagewise.plans.extract import build_pages, publish_pages
+
+    work = run_dir(spark, "test-pages")
+    records = spark.read.parquet(f"{sf0001}/source_records.parquet")
+    last = records.agg(F.max("row_offset")).first()[0]
+    pages = build_pages(records, 0, 64, dt.date(2026, 4, 1), int(last))
+    published = publish_pages(spark, pages, f"{work}/landing", f"{work}/bodies")
+    bodies = {r.file_name: r.body for r in pages.collect()}
+    on_disk = {os.path.basename(p): open(p).read().rstrip("\n") for p in glob.glob(f"{work}/landing/*.json")}
+    assert on_disk == bodies and sorted(published.names) == sorted(bodies)
+    # Every page re-read as text holds exactly its records, in offset order.
+    for name, text in on_disk.items():
+        start, end = (int(x) for x in name.split("_")[2:4])
+        expected = [r.record for r in records.where((F.col("row_offset") >= start) & (F.col("row_offset") < end)).orderBy("row_offset").collect()]
+        assert text == "[" + ",".join(expected) + "]"
+    # Publishing the same pages again never replaces a file.
+    with pytest.raises(RuntimeError):
+        publish_pages(spark, pages, f"{work}/landing", f"{work}/bodies-again")
