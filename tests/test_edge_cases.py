@@ -149,3 +149,17 @@ def test_json_manifest_adoption(spark, tmp_path):
     other = tmp_path / "other.json"
     other.write_text('{"something_else": 1}')
     assert read_json_manifest(spark, str(other)).count() == 0
+
+
+def test_casts_do_not_depend_on_ansi_mode(spark):
+    df = spark.createDataFrame([(c[0],) for c in CASTS], "v string")
+    exprs = [lenient_int("v").alias("i"), lenient_float("v").cast("string").alias("f"), lenient_bool("v").alias("b")]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = df.select(*exprs).collect()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = df.select(*exprs).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert strict == lenient
