@@ -220,8 +220,8 @@ SELECT path, expected_records, actual_records, CASE WHEN bad = 1 THEN 'unreadabl
 
 
 def utc_day(ts: str = "modified_at") -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(F.col(ts), F.current_timezone()))
+    """Calendar date of an instant in UTC, computed from epoch time (no time-zone rules involved)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
 
 
 def landing_day() -> Column:

@@ -27,3 +27,15 @@ def test_landing_job_matches_sql(spark, folder, job, sql):
 
     d = os.path.join(data_root(), folder)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_landing_day_ignores_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(sorted((str(r.landing_day), r.files, r.records) for r in landing.landing_by_day(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
