@@ -102,17 +102,19 @@ def ingest_new_files(
     """
     old = manifest.read()
     new = new_files_of(listing, old)
-    bad = unreadable_paths(records.join(new.select(F.col("path").alias(SPENDING.file_column)), SPENDING.file_column, "left_semi"))
+    if new.limit(1).count() == 0:
+        return IngestResult(table.read(), table.current_path(), 0, 0, None)
+    new_paths = new.select(F.col("path").alias(SPENDING.file_column))
+    bad = unreadable_paths(records.join(new_paths, SPENDING.file_column, "left_semi"))
     report = new.join(bad.withColumn("unreadable", F.lit(True)), "path", "left").select(
         "path", "size_bytes", "modified_at", F.coalesce("unreadable", F.lit(False)).alias("unreadable")
     )
+    report_path = f"{work}/new_files"
+    report.write.mode("errorifexists").parquet(report_path)
+    report = spark.read.parquet(report_path)
     counts = report.agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("unreadable"), F.lit(1))).alias("ok")
     ).first()
-    if counts.n == 0:
-        return IngestResult(table.read(), table.current_path(), 0, 0, None)
-    report_path = f"{work}/new_files"
-    report.write.mode("errorifexists").parquet(report_path)
     write_quarantine(report.where("unreadable").select("path"), work, "unreadable_files")
     if counts.ok == 0:
         return IngestResult(table.read(), table.current_path(), counts.n, 0, report_path)
