@@ -43,12 +43,15 @@ class PagedStreamReader(DataSourceStreamReader):
         return {"offset": self.start}
 
     def latestOffset(self) -> dict:
+        """Probe ahead page by page: one record at a page's last slot shows the page is full, so
+        the driver downloads at most one record per full page and one short page in full."""
         offset = self.known
         for _ in range(self.pages_per_batch):
-            n = len(fetch_page(self.fetcher, offset, self.page_size))
-            offset += n
-            if n < self.page_size:
-                break
+            if fetch_page(self.fetcher, offset + self.page_size - 1, 1):
+                offset += self.page_size
+                continue
+            offset += len(fetch_page(self.fetcher, offset, self.page_size))
+            break
         self.known = offset
         return {"offset": offset}
 
