@@ -43,3 +43,10 @@ def test_components_on_made_up_rows(spark):
     assert got == {
         "a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1), "e": ("e", 2), "f": ("e", 2),
     }
+
+
+def test_components_match_sql(spark, sf001):
+    from pagewise.plans.graph import MANUFACTURER_COMPONENTS_SQL
+    from tests.compare import assert_same, duck
+
+    assert_same(manufacturer_components(spark, sf001), duck(sf001), MANUFACTURER_COMPONENTS_SQL)
