@@ -50,6 +50,7 @@ def _text(value) -> str | None:
 
 
 def parsed_schema(fields: list[str]) -> T.StructType:
+    """Result type of the strict parser for the given field list."""
     return T.StructType(
         [T.StructField("valid", T.BooleanType())]
         + [T.StructField(f, T.StringType()) for f in fields]

@@ -44,6 +44,7 @@ def start_offset(path: Column | str) -> Column:
 
 
 def end_offset(path: Column | str) -> Column:
+    """Fourth field of the base name, cut at its first '.', as a bigint."""
     return offset_field(path, 3)
 
 

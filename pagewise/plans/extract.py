@@ -63,6 +63,7 @@ def paged_read_waves(
 
 
 def table_fetcher(data_dir: str) -> dict:
+    """A fetcher serving pages from the source_records snapshot of a data folder."""
     return {"kind": "table", "path": f"{data_dir.rstrip('/')}/source_records.parquet"}
 
 
@@ -92,6 +93,8 @@ def build_pages(records: DataFrame, start: int, page_size: int, run_date: dt.dat
 
 @dataclass
 class Published:
+    """Names of the page files a run published and the folder they were published to."""
+
     names: list[str]
     root: str
 

@@ -40,10 +40,12 @@ class IngestResult:
 
 
 def processed_store(spark: SparkSession, root: str, seed: str | None = None) -> VersionedTable:
+    """The versioned processed table under ``root`` (optionally starting from an existing table)."""
     return VersionedTable(spark, f"{root}/processed", SPENDING.long_schema, seed)
 
 
 def manifest_store(spark: SparkSession, root: str, seed: str | None = None) -> VersionedTable:
+    """The versioned manifest of processed files under ``root``."""
     return VersionedTable(spark, f"{root}/manifest", MANIFEST_SCHEMA, seed)
 
 

@@ -28,6 +28,7 @@ from pagewise.spec import PAGE_PREFIX, SPENDING
 
 
 def is_page_name(path: Column | str = "path") -> Column:
+    """True for paths whose base name starts with the page-file prefix."""
     return base_name(path).startswith(PAGE_PREFIX)
 
 
@@ -40,6 +41,7 @@ def cursor_of(listing: DataFrame) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract cursor of the landing zone (largest landed end offset, at least 0)."""
     return cursor_of(landing_listing(spark, data_dir))
 
 
@@ -76,6 +78,7 @@ def new_files_of(listing: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed '.json' files the manifest does not hold yet."""
     return new_files_of(landing_listing(spark, data_dir), manifest_entries(spark, data_dir))
 
 
@@ -139,6 +142,7 @@ def parsed_listing(listing: DataFrame) -> DataFrame:
 
 
 def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed '.json' files with start, end and landing date parsed from the name."""
     return parsed_listing(json_files(landing_listing(spark, data_dir)))
 
 
@@ -166,6 +170,7 @@ def malformed_reason(path: str = "path") -> Column:
 
 
 def malformed_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing entries whose names do not fit the page-file template, with the first reason."""
     return (
         landing_listing(spark, data_dir)
         .select("path", malformed_reason("path").alias("reason"))
@@ -230,6 +235,7 @@ def landing_day() -> Column:
 
 
 def landing_by_day_of(listing: DataFrame, records: DataFrame) -> DataFrame:
+    """Files, empty files and records per landing day for a listing and its landed records."""
     per_file = records.groupBy(F.col(SPENDING.file_column).alias("path")).agg(F.count(F.lit(1)).alias("_n"))
     files = json_files(listing).join(per_file, "path", "left")
     return files.groupBy(landing_day().alias("landing_day")).agg(

@@ -38,6 +38,7 @@ def _sum_usable(c: str) -> Column:
 
 
 def overall_rows(df: DataFrame) -> DataFrame:
+    """Rows of a drug's all-manufacturer totals."""
     return df.where(F.col("manufacturer_name") == OVERALL)
 
 
@@ -58,6 +59,7 @@ def spending_by_year_of(merged: DataFrame) -> DataFrame:
 
 
 def spending_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total spending, claims and drugs with spending per year, from all-manufacturer rows of the merged table."""
     return spending_by_year_of(merged_spending(spark, data_dir))
 
 
@@ -89,6 +91,7 @@ def top_drugs_by_year_of(merged: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_drugs_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten drugs with the highest spending in each year, ranked."""
     return top_drugs_by_year_of(merged_spending(spark, data_dir))
 
 
@@ -126,6 +129,7 @@ def manufacturer_share_of(merged: DataFrame) -> DataFrame:
 
 
 def manufacturer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manufacturer's yearly spending and its share of the year's manufacturer spending."""
     return manufacturer_share_of(merged_spending(spark, data_dir))
 
 
@@ -168,6 +172,7 @@ def yoy_growth_of(merged: DataFrame) -> DataFrame:
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year spending change per drug-manufacturer for 2019 onwards."""
     return yoy_growth_of(merged_spending(spark, data_dir))
 
 
@@ -203,6 +208,7 @@ def generic_competition_of(merged: DataFrame) -> DataFrame:
 
 
 def generic_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selling manufacturers, spending and HHI concentration per generic name and year."""
     return generic_competition_of(merged_spending(spark, data_dir))
 
 
@@ -238,6 +244,7 @@ def spending_rollup_of(merged: DataFrame) -> DataFrame:
 
 
 def spending_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending per (generic, year), per year and overall from all-manufacturer rows."""
     return spending_rollup_of(merged_spending(spark, data_dir))
 
 
@@ -262,6 +269,7 @@ def spending_wide_report_of(merged: DataFrame) -> DataFrame:
 
 
 def spending_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per drug-manufacturer with a spending column per year and the total."""
     return spending_wide_report_of(merged_spending(spark, data_dir))
 
 
@@ -295,6 +303,7 @@ def outlier_rate_by_year_of(merged: DataFrame) -> DataFrame:
 
 
 def outlier_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: manufacturer rows, rows with a known outlier flag, flagged rows and the rate."""
     return outlier_rate_by_year_of(merged_spending(spark, data_dir))
 
 
@@ -324,6 +333,7 @@ def market_presence_of(merged: DataFrame) -> DataFrame:
 
 
 def market_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last year with sales per drug-manufacturer and the gap years between."""
     return market_presence_of(merged_spending(spark, data_dir))
 
 
@@ -380,6 +390,7 @@ def manufacturer_portfolio_of(merged: DataFrame) -> DataFrame:
 
 
 def manufacturer_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manufacturer: drugs, generic names, lifetime spending and years with spending."""
     return manufacturer_portfolio_of(merged_spending(spark, data_dir))
 
 
@@ -407,6 +418,7 @@ def median_spending_by_year_of(merged: DataFrame) -> DataFrame:
 
 
 def median_spending_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p50, p90 and p99 of drug-level spending per year."""
     return median_spending_by_year_of(merged_spending(spark, data_dir))
 
 
@@ -436,6 +448,7 @@ def approx_spending_quantiles_of(merged: DataFrame, accuracy: int = 10000) -> Da
 
 
 def approx_spending_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based p50, p90 and p99 of drug-level spending per year, with the exact count."""
     return approx_spending_quantiles_of(merged_spending(spark, data_dir))
 
 
@@ -459,6 +472,7 @@ def generic_price_index_of(merged: DataFrame, base_year: str = "2018") -> DataFr
 
 
 def generic_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted price per dosage unit per generic and year, indexed to the generic's 2018 price."""
     return generic_price_index_of(merged_spending(spark, data_dir))
 
 
@@ -520,6 +534,7 @@ def market_entries_of(merged: DataFrame) -> DataFrame:
 
 
 def market_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manufacturers selling, entering and leaving each generic name per year."""
     return market_entries_of(merged_spending(spark, data_dir))
 
 

@@ -48,12 +48,16 @@ def fetch_page(fetcher: dict, offset: int, size: int) -> list[tuple[int, str]]:
 
 
 class PagePartition(InputPartition):
+    """One page of the remote, identified by its first offset."""
+
     def __init__(self, start: int):
         super().__init__(start)
         self.start = start
 
 
 class PagedReader(DataSourceReader):
+    """Reads one page per input partition."""
+
     def __init__(self, options: dict):
         self.fetcher = json.loads(options["fetcher"])
         self.start = int(options.get("start", 0))
@@ -83,6 +87,7 @@ class PagedSource(DataSource):
 
 
 def register(spark) -> None:
+    """Make the paged source available to ``spark.read.format('paged')``."""
     spark.dataSource.register(PagedSource)
 
 

@@ -23,6 +23,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its filesystem."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

@@ -26,12 +26,16 @@ from pagewise.spec import PAGE_PREFIX
 
 
 class PageRange(InputPartition):
+    """Offsets [start, end) of one page of a micro-batch."""
+
     def __init__(self, start: int, end: int):
         super().__init__((start, end))
         self.start, self.end = start, end
 
 
 class PagedStreamReader(DataSourceStreamReader):
+    """Streaming reader whose offsets are record offsets of the remote."""
+
     def __init__(self, options: dict):
         self.fetcher = json.loads(options["fetcher"])
         self.start = int(options.get("start", 0))
@@ -68,6 +72,8 @@ class PagedStreamReader(DataSourceStreamReader):
 
 
 class PagedStreamSource(DataSource):
+    """Streaming form of the paged source (format ``paged_stream``)."""
+
     @classmethod
     def name(cls):
         return "paged_stream"
