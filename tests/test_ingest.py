@@ -144,3 +144,30 @@ def test_page_files_round_trip(spark, sf0001):
     # Publishing the same pages again never replaces a file.
     with pytest.raises(RuntimeError):
         publish_pages(spark, pages, f"{work}/landing", f"{work}/bodies-again")
+
+
+def test_failed_middle_page_stops_the_cursor_before_it(spark, sf0001):
+    from pagewise.plans.extract import build_pages, publish_pages
+    from pagewise.plans.landing import cursor_of
+    from pagewise.sources.landing import list_files
+
+    work = run_dir(spark, "test-middle-page")
+    landing_root = f"{work}/landing"
+    records = spark.read.parquet(f"{sf0001}/source_records.parquet")
+    last = records.agg(F.max("row_offset")).first()[0]
+    day = dt.date(2026, 5, 1)
+    pages = build_pages(records, 0, 50, day, int(last))
+    names = sorted(((r.page_start, r.file_name) for r in pages.collect()))
+    assert len(names) >= 3
+    blocked_start, blocked_name = names[1]
+    os.makedirs(landing_root, exist_ok=True)
+    # A made-up file already holding the second page's name makes that page fail to publish.
+    with open(f"{landing_root}/{blocked_name}", "w") as fh:
+        fh.write("[]")
+    with pytest.raises(RuntimeError):
+        publish_pages(spark, pages, landing_root, f"{work}/bodies")
+    landed = {os.path.basename(r.path) for r in list_files(spark, landing_root).collect()}
+    assert names[0][1] in landed
+    assert not any(name in landed for _, name in names[2:])
+    listing = list_files(spark, landing_root).where(F.col("path").endswith(names[0][1]))
+    assert cursor_of(listing).first().next_offset == blocked_start
