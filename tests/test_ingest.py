@@ -171,3 +171,19 @@ def test_failed_middle_page_stops_the_cursor_before_it(spark, sf0001):
     assert not any(name in landed for _, name in names[2:])
     listing = list_files(spark, landing_root).where(F.col("path").endswith(names[0][1]))
     assert cursor_of(listing).first().next_offset == blocked_start
+
+
+def test_no_new_files_writes_nothing(spark, sf0001):
+    from pagewise.sources.landing import list_files
+    from pagewise.sources.versioned import path_exists
+
+    work = run_dir(spark, "test-empty-zone")
+    table = ingest.processed_store(spark, work)
+    manifest = ingest.manifest_store(spark, work)
+    listing = list_files(spark, f"{work}/absent-landing")
+    assert listing.count() == 0
+    result = ingest.ingest_new_files(spark, listing, ingest.no_records(spark), table, manifest, f"{work}/run")
+    assert result.new_files == 0 and result.table_path is None and result.report_path is None
+    assert result.table.count() == 0
+    assert not path_exists(spark, f"{work}/processed") and not path_exists(spark, f"{work}/manifest")
+    assert not path_exists(spark, f"{work}/run")
