@@ -114,6 +114,20 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     )
 
 
+def own_shingles(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(id, own): for each of ``ids`` (id) how many of its shingles no other of them has."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for doc_id, text in zip(b.id, b.text):
+                yield pd.DataFrame({"id": doc_id, "shingle": shingles(text, size).view(np.int64)})
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(staged(ids, "open-ids"), "id", "left_semi")
+    owners = texts.mapInPandas(run, "id long, shingle long").groupBy("shingle")
+    alone = owners.agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+    return alone.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -126,10 +140,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = staged(
         sketches.where("set_key is not null and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")),
         "distinct-sets",
     )
-    buckets = sets.select("id", F.explode("bands").alias("bucket"))
+    buckets = sets.select("id", "n", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     members = staged(buckets.join(shared.drop("last"), "bucket"), "shared-buckets")
     near_first = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
@@ -148,10 +162,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select("bucket", "main")
     )
     open_members = staged(labelled.where("id != first").join(split, "bucket"), "split-buckets")
-    apart = open_members.where("label != main").select("bucket", F.col("id").alias("a"), F.col("label").alias("other"))
+    own = staged(own_shingles(docs, open_members.select("id").distinct(), size), "own-shingles")
+    open_members = staged(open_members.join(own, "id", "left").fillna(0, "own"), "open-members")
+    apart = open_members.where("label != main").selectExpr("bucket", "id as a", "label as other", "n as m", "own as alone")
     missing = (
         apart.join(open_members, "bucket")
         .where("label != other and (label = main or a < id)")
+        .where(f"100 * least(n - own, m - alone) >= {percent} * greatest(n + alone, m + own)")
         .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
         .distinct()
     )
