@@ -45,10 +45,15 @@ def _text(value) -> str | None:
     if value is None:
         return None
     if isinstance(value, str):
-        return str(value)
+        return _encodable(str(value))
     return _render(value)
 
 
+def _encodable(text: str) -> str:
+    """``text`` with each half of a broken surrogate pair replaced by U+FFFD, as UTF-8 has none."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def parsed_schema(fields: list[str]) -> T.StructType:
     """Result type of the strict parser for the given field list."""
     return T.StructType(
@@ -81,7 +86,7 @@ def parse_record(fields: list[str]):
                 rows.append([False] + [None] * len(fields) + [[], [], []])
                 continue
             values = [_text(obj.get(f)) for f in fields]
-            unexpected = sorted(k for k in obj if k not in expected)
+            unexpected = sorted(_encodable(k) for k in obj if k not in expected)
             missing = [f for f in fields if f not in obj]
             not_text = [f for f in fields if f in obj and not (isinstance(obj[f], str) and not isinstance(obj[f], _Number))]
             rows.append([True] + values + [unexpected, missing, not_text])

@@ -19,8 +19,11 @@ def tokenize(c: Column | str) -> Column:
 
 
 def fold_name(c: Column | str) -> Column:
-    """Fold a name for matching: trim, collapse white space, drop trailing '.', ',' and lower-case."""
+    """Fold a name for matching: trim, collapse white space, drop trailing '.', ',' and fold case.
+
+    Upper-casing first joins spellings that only their capitals share, such as 'ß' and 'SS'.
+    """
     t = F.regexp_replace(_col(c), r"\s+", " ")
     t = F.regexp_replace(t, r"^ | $", "")
     t = F.regexp_replace(t, r"[., ]+$", "")
-    return F.lower(t)
+    return F.lower(F.upper(t))

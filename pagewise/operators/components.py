@@ -1,10 +1,7 @@
 """Connected components of nodes linked through shared groups (a bipartite node-group graph).
 
-Labels start as the node's own name and repeatedly take the smallest label reachable through a
-shared group, until no label changes; each round is two partial aggregations and two joins, and
-the labels are checkpointed every round so the lineage stays one round deep. A group shared by a
-large share of the nodes is aggregated map-side and its (small) label table is broadcast by
-adaptive execution, so it does not pile up in one task.
+The members of a group are linked with its smallest member, which gives one link per membership
+instead of all pairs; the components of these links follow by contraction.
 """
 
 from __future__ import annotations
@@ -12,33 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.session import shared_dir
+from pagewise.operators.contraction import linked_components
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component, component_size); component is the smallest node name of the component.
 
     ``nodes`` has column node; ``edges`` has node and group (a node linked to a group).
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    edges = edges.select("node", "group").distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("_g"))
-        offered = edges.join(group_label, "group").groupBy("node").agg(F.min("_g").alias("_offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+    first = edges.groupBy("group").agg(F.min("node").alias("a"))
+    links = edges.join(first, "group").select("a", F.col("node").alias("b"))
+    labels = (
+        nodes.select("node")
+        .distinct()
+        .join(linked_components(links), "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")

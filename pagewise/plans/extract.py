@@ -2,7 +2,7 @@
 
 Pages are read in waves of parallel pages; each wave is written to a staging table under the run
 folder (so nothing is fetched twice and lineage stays short) and the read stops at the first page
-that comes back short or empty. Landed pages are built with one bounded group per page (at most
+without records. Landed pages are built with one bounded group per page (at most
 ``page_size`` records) and published in offset order under their exact names, never replacing a
 file and stopping at the first page that cannot be published.
 """
@@ -40,7 +40,7 @@ def paged_read_waves(
     staging: str,
     wave_pages: int | None = None,
 ) -> DataFrame:
-    """All records from ``start`` up to the first short or empty page, staged wave by wave."""
+    """All records from ``start`` up to the first page without any, staged wave by wave."""
     wave_pages = wave_pages or max(4, spark.sparkContext.defaultParallelism * 2)
     offset, wave = start, 0
     while True:
@@ -50,9 +50,8 @@ def paged_read_waves(
             spark.read.parquet(path).groupBy("page_start").count().collect()
         )  # at most wave_pages rows
         pages = [offset + i * page_size for i in range(wave_pages)]
-        short = next((p for p in pages if counts.get(p, 0) < page_size), None)
-        if short is not None:
-            stop = short + page_size if counts.get(short, 0) else short
+        stop = next((p for p in pages if not counts.get(p)), None)
+        if stop is not None:
             break
         offset, wave = offset + wave_pages * page_size, wave + 1
     return (

@@ -81,7 +81,7 @@ def upsert_keep_best(
     ``broadcast_keys_limit`` keys, only the touched keys are reshuffled; otherwise (a legacy seed
     table that may hold duplicates, or a very large batch) the whole union goes through keep-best.
     """
-    if table.has_versions():
+    if table.merged():
         keys = batch.select(*spec.key).distinct()
         if keys.count() <= broadcast_keys_limit:
             return table.write(touched_keys_merge(table.read(), batch, keys, spec))

@@ -208,7 +208,7 @@ def file_record_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     status = (
         F.when(F.col("_bad") == 1, "unreadable")
         .when(expected.isNull(), "unparsed_name")
-        .when(actual == 0, "empty")
+        .when((actual == 0) & (expected != 0), "empty")
         .when(actual == expected, "ok")
         .otherwise("mismatch")
     )
@@ -220,7 +220,7 @@ FILE_RECORD_COUNT_CHECK_SQL = f"""WITH s AS (SELECT file_path, count(*) AS n, ma
 f AS (SELECT l.path, {SQL_END} - {SQL_START} AS expected_records, coalesce(s.n, 0) AS actual_records, s.bad
   FROM landing_files l LEFT JOIN s ON s.file_path = l.path WHERE ends_with(l.path, '.json'))
 SELECT path, expected_records, actual_records, CASE WHEN bad = 1 THEN 'unreadable'
-  WHEN expected_records IS NULL THEN 'unparsed_name' WHEN actual_records = 0 THEN 'empty'
+  WHEN expected_records IS NULL THEN 'unparsed_name' WHEN actual_records = 0 AND expected_records <> 0 THEN 'empty'
   WHEN actual_records = expected_records THEN 'ok' ELSE 'mismatch' END AS status FROM f"""
 
 

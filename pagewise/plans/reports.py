@@ -265,7 +265,8 @@ def spending_wide_report_of(merged: DataFrame) -> DataFrame:
         F.max(F.when(F.col("year") == y, F.col("total_spending"))).alias(f"spending_{y}")
         for y in SPENDING.periods
     ]
-    return merged.groupBy(*DRUG).agg(*years, _sum_usable("total_spending").alias("total"))
+    shown = merged.withColumn("_shown", F.when(F.col("year").isin(*SPENDING.periods), F.col("total_spending")))
+    return shown.groupBy(*DRUG).agg(*years, _sum_usable("_shown").alias("total"))
 
 
 def spending_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +279,7 @@ SPENDING_WIDE_REPORT_SQL = with_merged(
     + ", ".join(
         f"max(CASE WHEN year = '{y}' THEN total_spending END) AS spending_{y}" for y in SPENDING.periods
     )
-    + """, sum(CASE WHEN total_spending IS NOT NULL AND NOT isnan(total_spending) THEN CAST(total_spending AS DOUBLE) END) AS total
+    + """, sum(CASE WHEN year BETWEEN '2018' AND '2022' AND total_spending IS NOT NULL AND NOT isnan(total_spending) THEN CAST(total_spending AS DOUBLE) END) AS total
 FROM merged GROUP BY brand_name, generic_name, manufacturer_name"""
 )
 

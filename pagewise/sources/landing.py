@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagewise.session import run_dir
 from pagewise.spec import SPENDING, DatasetSpec
 
 
@@ -24,7 +25,7 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     schema = "path string, size_bytes bigint, modified_at timestamp"
     if not fs.exists(path):
         return spark.createDataFrame([], schema)
-    return (
+    filled = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .load(root)
@@ -34,6 +35,15 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
             F.col("modificationTime").alias("modified_at"),
         )
     )
+    # Spark's file sources skip empty files, so those come from the file system's own listing.
+    listed = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, glob)) or []
+    empty = [
+        (s.getPath().toString(), 0, s.getModificationTime()) for s in listed if s.getLen() == 0 and s.isFile()
+    ]
+    if not empty:
+        return filled
+    rows = spark.createDataFrame(empty, "path string, size_bytes bigint, ms bigint")
+    return filled.unionByName(rows.select("path", "size_bytes", F.timestamp_millis("ms").alias("modified_at")))
 
 
 def read_landed_json(
@@ -72,10 +82,13 @@ def unreadable_files(records: DataFrame, spec: DatasetSpec = SPENDING) -> DataFr
 def readable_records(records: DataFrame, spec: DatasetSpec = SPENDING) -> DataFrame:
     """Records of files that are not unreadable (all rows of an unreadable file are left out).
 
-    The unreadable set is one row per bad file; the anti join lets adaptive execution broadcast it
-    when it is small and split skewed files otherwise.
+    The unreadable paths are found first and written to the session's shared folder. The planner then
+    knows their size: it broadcasts them while they are few, and the records are not shuffled.
     """
-    return records.join(unreadable_files(records, spec), spec.file_column, "left_anti")
+    path = run_dir(records.sparkSession, "unreadable")
+    bad = unreadable_files(records, spec)
+    bad.write.parquet(path)
+    return records.join(records.sparkSession.read.schema(bad.schema).parquet(path), spec.file_column, "left_anti")
 
 
 def json_files(listing: DataFrame) -> DataFrame:

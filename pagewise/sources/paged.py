@@ -21,6 +21,22 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 SCHEMA = "page_start bigint, row_offset bigint, record string"
 
 
+def raw_elements(text: str) -> list[str]:
+    """The elements of a JSON array, each with the text it has there."""
+    decoder, found = json.JSONDecoder(), []
+    if not isinstance(json.loads(text), list):
+        raise ValueError("a page must be a JSON array")
+    at = text.index("[") + 1
+    while True:
+        while text[at] in " \t\r\n,":
+            at += 1
+        if text[at] == "]":
+            return found
+        end = decoder.raw_decode(text, at)[1]
+        found.append(text[at:end])
+        at = end
+
+
 def fetch_page(fetcher: dict, offset: int, size: int) -> list[tuple[int, str]]:
     """Records [offset, offset + size) as (row_offset, raw JSON text), in offset order."""
     kind = fetcher.get("kind")
@@ -42,8 +58,8 @@ def fetch_page(fetcher: dict, offset: int, size: int) -> list[tuple[int, str]]:
         with urllib.request.urlopen(f"{fetcher['url']}{sep}{query}", timeout=fetcher.get("timeout", 120)) as resp:
             if resp.status != 200:
                 raise RuntimeError(f"page at offset {offset} failed with status {resp.status}")
-            page = json.loads(resp.read().decode("utf-8"))
-        return [(offset + i, json.dumps(rec, separators=(",", ":"))) for i, rec in enumerate(page)]
+            records = raw_elements(resp.read().decode("utf-8"))
+        return [(offset + i, record) for i, record in enumerate(records)]
     raise ValueError(f"unknown fetcher kind {kind!r}")
 
 
@@ -68,8 +84,12 @@ class PagedReader(DataSourceReader):
         return [PagePartition(self.start + i * self.page_size) for i in range(self.pages)]
 
     def read(self, partition):
-        for offset, record in fetch_page(self.fetcher, partition.start, self.page_size):
-            yield (partition.start, offset, record)
+        # A service may answer with fewer records than asked for; only an empty answer ends the page.
+        offset, end = partition.start, partition.start + self.page_size
+        while offset < end and (rows := fetch_page(self.fetcher, offset, end - offset)):
+            for offset, record in rows:
+                yield (partition.start, offset, record)
+            offset += 1
 
 
 class PagedSource(DataSource):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagewise.sources.versioned import path_exists
 from pagewise.spec import SPENDING, DatasetSpec
 
 
@@ -42,7 +43,9 @@ def landing_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paths an earlier run reported as processed."""
+    """Paths an earlier run reported as processed; none when there is no manifest yet."""
+    if not path_exists(spark, f"{data_dir.rstrip('/')}/manifest_entries.parquet"):
+        return spark.createDataFrame([], "path string")
     return read_table(spark, data_dir, "manifest_entries").select("path")
 
 

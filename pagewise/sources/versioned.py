@@ -13,6 +13,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: A file in the folder of a version that rows were appended to.
+APPENDED = "_APPENDED"
 VERSION_DIR = re.compile(r"^v(\d{6})$")
 
 
@@ -60,7 +62,7 @@ class VersionedTable:
         versions = committed_versions(self.spark, self.root)
         if versions:
             return self.version_path(versions[-1])
-        return self.seed
+        return self.seed if self.seed and path_exists(self.spark, self.seed) else None
 
     def exists(self) -> bool:
         return self.current_path() is not None
@@ -69,6 +71,10 @@ class VersionedTable:
         """True once a version has been written here (a seed alone does not count)."""
         return bool(committed_versions(self.spark, self.root))
 
+    def merged(self) -> bool:
+        """True if the current version is one that nothing has been appended to since it was written."""
+        return self.has_versions() and not path_exists(self.spark, f"{self.current_path()}/{APPENDED}")
+
     def read(self) -> DataFrame:
         """The current version; an empty table of the given schema when there is none yet."""
         path = self.current_path()
@@ -86,12 +92,16 @@ class VersionedTable:
     def append(self, df: DataFrame) -> str:
         """Add files to the current version without rewriting its rows (creates v1 if absent)."""
         versions = committed_versions(self.spark, self.root)
-        if not versions:
-            if self.seed is not None:
-                raise ValueError("cannot append to a seed table; write a version first")
-            return self.write(df)
-        path = self.version_path(versions[-1])
-        df.select(*self.schema.names).write.mode("append").parquet(path)
+        if versions:
+            path = self.version_path(versions[-1])
+            df.select(*self.schema.names).write.mode("append").parquet(path)
+        elif self.seed is not None:
+            raise ValueError("cannot append to a seed table; write a version first")
+        else:
+            path = self.write(df)
+        # Appended rows can repeat a key; the mark lasts until a merge writes the next version.
+        fs, mark = _fs(self.spark, f"{path}/{APPENDED}")
+        fs.create(mark, True).close()
         return path
 
 

@@ -130,13 +130,13 @@ def test_manifest_cases(spark):
 
 
 def test_tokens(spark):
-    # Made-up sentences: one word five times among six single words, a double space, empty, NULL.
-    texts = ["Hello Spark Hello Python Hello Stream Hello Docker and Hello World", "a  A", "", None]
+    # Made-up texts: words in mixed case, a double space, an empty text and NULL.
+    texts = ["red fish blue fish one fish", "a  A", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     counts = {r.word: r["count"] for r in word_count(df, "text").collect()}
-    assert counts["Hello"] == 5 and counts["Spark"] == 1 and counts["a"] == 1 and counts["A"] == 1
+    assert counts["fish"] == 3 and counts["red"] == 1 and counts["a"] == 1 and counts["A"] == 1
     assert counts[""] == 2
-    assert sum(counts.values()) == 11 + 3 + 1
+    assert sum(counts.values()) == 6 + 3 + 1
 
 
 def test_json_manifest_adoption(spark, tmp_path):

@@ -187,3 +187,18 @@ def test_no_new_files_writes_nothing(spark, sf0001):
     assert result.table.count() == 0
     assert not path_exists(spark, f"{work}/processed") and not path_exists(spark, f"{work}/manifest")
     assert not path_exists(spark, f"{work}/run")
+
+
+def test_upsert_after_append_leaves_one_row_per_key(spark, sf0001, tmp_path):
+    from pagewise.operators.reshape import normalize
+    from pagewise.plans.ingest import processed_store, upsert_keep_best
+    from pagewise.sources.tables import landed_records
+
+    batch = normalize(landed_records(spark, sf0001)).limit(20)
+    for limit in (0, 1000):  # both ways of merging
+        table = processed_store(spark, str(tmp_path / str(limit)))
+        upsert_keep_best(table, batch)
+        table.append(batch)
+        upsert_keep_best(table, batch.limit(1), broadcast_keys_limit=limit)
+        rows = table.read()
+        assert rows.count() == rows.select(*SPENDING.key).distinct().count()
