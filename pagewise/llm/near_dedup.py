@@ -8,7 +8,8 @@ candidates.
 
 Equal sets are joined first. In a bucket of candidates each one is compared with the bucket's first
 member only. Buckets that this leaves in several components get the missing comparisons between
-the components, so links are complete although a bucket is never paired with itself.
+the components, so links are complete although a bucket is never paired with itself. Finer sketches
+rule out most of these comparisons before any text is read again.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.llm.common import staged
@@ -29,6 +30,9 @@ BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 #: Members of a bucket that one task compares with the first member at a time.
 GROUP_ROWS = 256
+#: Bins of the sketches that settle most comparisons between the components of a bucket. With twice as many, the join that
+#: compares them grows beyond what the JVM compiles.
+FINE_BINS = 1024
 _EMPTY = np.uint64(2**64 - 1)
 _HALF = np.uint64(32)
 
@@ -114,18 +118,32 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     )
 
 
-def own_shingles(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """(id, own): for each of ``ids`` (id) how many of its shingles no other of them has."""
+def fine_sketches(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(id, fine0, fine1, ...): for each of ``ids`` (id) one bit of each of ``FINE_BINS`` bins, in 64-bit words."""
+    names = [f"fine{i}" for i in range(FINE_BINS // 64)]
+
+    def fine(text: str) -> np.ndarray:
+        bits = mixed(sketch(shingles(text, size), FINE_BINS)) & np.uint64(1)
+        return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for doc_id, text in zip(b.id, b.text):
-                yield pd.DataFrame({"id": doc_id, "shingle": shingles(text, size).view(np.int64)})
+            words = np.array([fine(t) for t in b.text], np.int64).reshape(-1, len(names))
+            yield pd.DataFrame(words, columns=names).assign(id=b.id.array)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(staged(ids, "open-ids"), "id", "left_semi")
-    owners = texts.mapInPandas(run, "id long, shingle long").groupBy("shingle")
-    alone = owners.agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
-    return alone.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    return texts.mapInPandas(run, ", ".join(["id long", *(f"{n} long" for n in names)])).dropDuplicates(["id"])
+
+
+def may_be_similar(one: str, other: str, percent: int) -> Column:
+    """Whether two fine sketches agree in as many bits as those of similar sets do, less five standard deviations.
+
+    So a pair at exactly the wanted similarity is missed less than once in a million times.
+    """
+    differing = (1 - percent / 100) / 2  # bins with different values have equal bits half the time
+    most = FINE_BINS * differing + 5 * (FINE_BINS * differing * (1 - differing)) ** 0.5
+    words = range(FINE_BINS // 64)
+    return F.expr(" + ".join(f"bit_count({one}{i} ^ {other}{i})" for i in words)) <= int(most)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -162,13 +180,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select("bucket", "main")
     )
     open_members = staged(labelled.where("id != first").join(split, "bucket"), "split-buckets")
-    own = staged(own_shingles(docs, open_members.select("id").distinct(), size), "own-shingles")
-    open_members = staged(open_members.join(own, "id", "left").fillna(0, "own"), "open-members")
-    apart = open_members.where("label != main").selectExpr("bucket", "id as a", "label as other", "n as m", "own as alone")
+    fine = staged(fine_sketches(docs, open_members.select("id").distinct(), size), "fine-sketches")
+    open_members = staged(open_members.join(fine, "id"), "open-members")
+    looks = [f"fine{i} as look{i}" for i in range(FINE_BINS // 64)]
+    apart = open_members.where("label != main").selectExpr("bucket", "id as a", "label as other", "n as m", *looks)
     missing = (
         apart.join(open_members, "bucket")
         .where("label != other and (label = main or a < id)")
-        .where(f"100 * least(n - own, m - alone) >= {percent} * greatest(n + alone, m + own)")
+        .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
+        .where(may_be_similar("fine", "look", percent))
         .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
         .distinct()
     )
