@@ -32,7 +32,7 @@ BINS = BANDS * ROWS
 GROUP_ROWS = 256
 #: Bins of the sketches that settle most comparisons between the components of a bucket. With twice as many, the join that
 #: compares them grows beyond what the JVM compiles.
-FINE_BINS = 1024
+FINE_BINS = 1536
 _EMPTY = np.uint64(2**64 - 1)
 _HALF = np.uint64(32)
 
@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     buckets = sets.select("id", "n", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    members = staged(buckets.join(shared.drop("last"), "bucket"), "shared-buckets")
+    # Staged, so that the buckets are not shuffled a second time while the shared ones are few.
+    members = staged(buckets.join(staged(shared.drop("last"), "first-members"), "bucket"), "shared-buckets")
     near_first = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = staged(confirmed(near_first, docs, size, percent), "links")
 
