@@ -8,18 +8,19 @@ candidates.
 
 Equal sets are joined first. In a bucket of candidates each one is compared with the bucket's first
 member only. Buckets that this leaves in several components get the missing comparisons between
-the components, so links are complete although a bucket is never paired with itself. Finer sketches
-rule out most of these comparisons before any text is read again.
+the components, so links are complete. Finer sketches, compared in blocks of bounded size, rule out most
+of these comparisons before any text is read again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.llm.common import staged
@@ -30,9 +31,10 @@ BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 #: Members of a bucket that one task compares with the first member at a time.
 GROUP_ROWS = 256
-#: Bins of the sketches that settle most comparisons between the components of a bucket. With twice as many, the join that
-#: compares them grows beyond what the JVM compiles.
-FINE_BINS = 1536
+#: Bins of the sketches that settle most comparisons between the components of a bucket.
+FINE_BINS = 4096
+#: Members of a bucket in a block; one task compares two blocks at a time.
+BLOCK_ROWS = 1024
 _EMPTY = np.uint64(2**64 - 1)
 _HALF = np.uint64(32)
 
@@ -118,32 +120,92 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     )
 
 
+def crowded(buckets: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` (bucket, id) without most of those that are alone in their bucket.
+
+    Sorted by range, a full bucket spreads over several partitions. Rows at the ends of a batch may have
+    company elsewhere and stay.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            keys = b.bucket.to_numpy()
+            as_before = np.ones(len(keys) + 1, bool)
+            as_before[1:-1] = keys[1:] == keys[:-1]
+            yield b[as_before[: len(keys)] | as_before[1:]]
+
+    ordered = buckets.repartitionByRange("bucket", "id").sortWithinPartitions("bucket", "id")
+    return ordered.mapInPandas(run, "bucket long, id long")
+
+
 def fine_sketches(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """(id, fine0, fine1, ...): for each of ``ids`` (id) one bit of each of ``FINE_BINS`` bins, in 64-bit words."""
-    names = [f"fine{i}" for i in range(FINE_BINS // 64)]
+    """(id, n, fine) for each of ``ids`` (id): its number of shingles and one bit of each of ``FINE_BINS`` bins."""
 
-    def fine(text: str) -> np.ndarray:
-        bits = mixed(sketch(shingles(text, size), FINE_BINS)) & np.uint64(1)
-        return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    def fine(hashes: np.ndarray) -> bytes:
+        return np.packbits((mixed(sketch(hashes, FINE_BINS)) & np.uint64(1)).astype(np.uint8)).tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            words = np.array([fine(t) for t in b.text], np.int64).reshape(-1, len(names))
-            yield pd.DataFrame(words, columns=names).assign(id=b.id.array)
+            sets = [shingles(t, size) for t in b.text]
+            yield pd.DataFrame({"id": b.id.array, "n": [len(s) for s in sets], "fine": [fine(s) for s in sets]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(staged(ids, "open-ids"), "id", "left_semi")
-    return texts.mapInPandas(run, ", ".join(["id long", *(f"{n} long" for n in names)])).dropDuplicates(["id"])
+    return texts.mapInPandas(run, "id long, n long, fine binary").dropDuplicates(["id"])
 
 
-def may_be_similar(one: str, other: str, percent: int) -> Column:
-    """Whether two fine sketches agree in as many bits as those of similar sets do, less five standard deviations.
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of equal ``keys`` in batches that are sorted by them."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        values = rows[keys].to_numpy()
+        starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1)]
+        for start, end in pairwise(starts):
+            yield rows[start:end]
+        rest = rows[starts[-1] :]
+    if rest is not None:
+        yield rest
 
-    So a pair at exactly the wanted similarity is missed less than once in a million times.
+
+def similar_across(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs (a, b) of ids between the components of two blocks (or inside one) whose fine sketches are close.
+
+    Similar sets differ in a known share of the bits; five standard deviations more are allowed, so a pair at
+    exactly the wanted similarity is missed less than once in a million times.
     """
-    differing = (1 - percent / 100) / 2  # bins with different values have equal bits half the time
-    most = FINE_BINS * differing + 5 * (FINE_BINS * differing * (1 - differing)) ** 0.5
-    words = range(FINE_BINS // 64)
-    return F.expr(" + ".join(f"bit_count({one}{i} ^ {other}{i})" for i in words)) <= int(most)
+    ids, label, part, n = (group[c].to_numpy() for c in ("id", "label", "part", "n"))
+    labels, sizes = np.unique(label, return_counts=True)
+    few = np.flatnonzero(label != labels[sizes.argmax()])  # every wanted pair has a member outside the largest component
+    bits = np.unpackbits(np.frombuffer(b"".join(group.fine), np.uint8).reshape(len(ids), -1), axis=1)
+    signs = bits.astype(np.float32) * 2 - 1
+    differing = (FINE_BINS - signs[few] @ signs.T) / 2
+    share = (1 - percent / 100) / 2  # bins with different values have equal bits half the time
+    near = differing <= FINE_BINS * share + 5 * (FINE_BINS * share * (1 - share)) ** 0.5
+    near &= label[few, None] != label
+    near &= part[few, None] + part == group.low.iloc[0] + group.high.iloc[0]
+    near &= 100 * np.minimum(n[few, None], n) >= percent * np.maximum(n[few, None], n)
+    one, other = np.nonzero(near)
+    one, other = ids[few[one]], ids[other]
+    return pd.DataFrame({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+
+
+def pairs_across(members: DataFrame, fine: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``members`` (bucket, id, label, parts) of one bucket with different labels that may be similar.
+
+    A bucket is dealt to ``parts`` blocks, and each two of its blocks meet in one task.
+    """
+    blocks = (
+        members.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("bucket", "id", "label", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    )
+    keys = ["bucket", "low", "high"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in whole_groups(batches, keys):
+            yield similar_across(group, percent)
+
+    return blocks.join(fine, "id").repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -158,41 +220,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = staged(
         sketches.where("set_key is not null and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")),
         "distinct-sets",
     )
-    buckets = sets.select("id", "n", F.explode("bands").alias("bucket"))
+    buckets = staged(crowded(sets.select("id", F.explode("bands").alias("bucket")).select("bucket", "id")), "buckets")
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    # Staged, so that the buckets are not shuffled a second time while the shared ones are few.
-    members = staged(buckets.join(staged(shared.drop("last"), "first-members"), "bucket"), "shared-buckets")
+    members = staged(buckets.join(shared.drop("last"), "bucket"), "shared-buckets")
     near_first = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = staged(confirmed(near_first, docs, size, percent), "links")
 
     labels = linked_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
-    labelled = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    others = members.where("id != first").join(labels, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("label"))
     split = (
-        labelled.groupBy("bucket")
-        .agg(
-            F.min("label").alias("low"),
-            F.max("label").alias("high"),
-            F.max(F.when(F.col("id") == F.col("first"), F.col("label"))).alias("main"),
-        )
+        others.groupBy("bucket")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count("id") / BLOCK_ROWS).cast("int").alias("parts"))
         .where("low != high")
-        .select("bucket", "main")
+        .select("bucket", "parts")
     )
-    open_members = staged(labelled.where("id != first").join(split, "bucket"), "split-buckets")
+    open_members = staged(others.join(split, "bucket"), "split-buckets")
     fine = staged(fine_sketches(docs, open_members.select("id").distinct(), size), "fine-sketches")
-    open_members = staged(open_members.join(fine, "id"), "open-members")
-    looks = [f"fine{i} as look{i}" for i in range(FINE_BINS // 64)]
-    apart = open_members.where("label != main").selectExpr("bucket", "id as a", "label as other", "n as m", *looks)
-    missing = (
-        apart.join(open_members, "bucket")
-        .where("label != other and (label = main or a < id)")
-        .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-        .where(may_be_similar("fine", "look", percent))
-        .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        .distinct()
-    )
+    missing = pairs_across(open_members, fine, percent)
     late = staged(confirmed(missing, docs, size, percent), "late-links")
     final = linked_components(links.unionByName(late))
 
