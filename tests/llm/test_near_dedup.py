@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from pagewise.llm.decontamination import contaminated, drop_contaminated
-from pagewise.llm.near_dedup import drop_near_duplicates, near_duplicates, sketch
+from pagewise.llm.near_dedup import drop_near_duplicates, fine_sketches, near_duplicates, pairs_across, sketch
 from pagewise.llm.words import mixed
 
 DOCS = "doc_id long, text string, n_shingles string, id string"
@@ -119,3 +119,13 @@ def test_leaks_in_odd_rows(spark):
     assert got == {(1, 10), (None, 10), (6, 13)}
     assert sorted(r.text or "" for r in drop_contaminated(docs, items).collect()) == ["", "", "w1 w2 w3"]
     assert contaminated(docs, items.limit(0)).count() == 0
+
+
+def test_blocks_of_a_bucket_meet_in_every_combination(spark):
+    """Equal texts under different labels must all be found, however many blocks their bucket has."""
+    docs = spark.createDataFrame([(i, "one two three four five six") for i in range(30)], "doc_id long, text string")
+    fine = fine_sketches(docs, docs.selectExpr("doc_id as id"), 4)
+    for parts in (1, 4):
+        members = docs.selectExpr("7L as bucket", "doc_id as id", "doc_id % 3 as label", f"{parts} as parts")
+        found = {(r.a, r.b) for r in pairs_across(members, fine, 80).collect()}
+        assert found == {(a, b) for b in range(30) for a in range(b) if a % 3 != b % 3}
