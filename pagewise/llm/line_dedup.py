@@ -18,7 +18,7 @@ LINE_KEYS = r"transform(split(_text, '\n'), l -> xxhash64(trim(BOTH ' \t\r' FROM
 def boilerplate_lines(docs: DataFrame, site: str, text: str, ratio: float, min_pages: int) -> DataFrame:
     """(_site, _drop): for each site the hashes of its boilerplate lines.
 
-    A site has at most (lines per page / ratio) such lines, so the arrays stay short.
+    A site has at most (lines per page / ratio) such lines, which bounds the arrays.
     """
     pages = docs.select(present(site).alias("_site"), F.col(text).alias("_text"))
     totals = pages.groupBy("_site").agg(F.count(F.lit(1)).alias("_total"))
@@ -35,13 +35,14 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, ratio: float, min_p
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 10
+    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.001, min_pages: int = 10
 ) -> DataFrame:
     """``docs`` with boilerplate lines removed from ``text``, and their number in n_dropped_lines.
 
     A line is boilerplate where it stands on more than ``ratio`` of the site's pages and on at least
-    ``min_pages`` of them, so a site with few pages loses nothing. Repeats inside one page count
-    once. A NULL site is a site of its own; a NULL text stays NULL with nothing dropped. An existing
+    ``min_pages`` of them, so a site with few pages loses nothing. Repeated passages often stand on
+    a few percent of a site's pages or less, which the default ratio covers. Repeats inside one page
+    count once. A NULL site is a site of its own; a NULL text stays NULL with nothing dropped. An existing
     column n_dropped_lines is replaced.
     """
     # The site table is staged, so it is broadcast only if it is small; otherwise pages are shuffled.
@@ -50,12 +51,14 @@ def drop_boilerplate_lines(
     marked = (
         docs.select(*kept, present(site).alias("_site"), F.col(text).alias("_text"))
         .join(drops, "_site", "left")
+        # The page's own part of the site's lines is found by hashing, so a long list costs each page one pass.
+        .withColumn("_hits", F.array_intersect(F.expr(LINE_KEYS), "_drop"))
         .withColumn(
             "_keep",
             F.expr(
-                r"""if(_drop is null or _text is null, null,
+                r"""if(_hits is null or size(_hits) = 0, null,
                 filter(split(_text, '\n'),
-                       l -> not array_contains(_drop, xxhash64(trim(BOTH ' \t\r' FROM l)))))"""
+                       l -> not array_contains(_hits, xxhash64(trim(BOTH ' \t\r' FROM l)))))"""
             ),
         )
     )

@@ -61,6 +61,24 @@ def test_lines_of_one_site_only(spark):
     assert (got[90], got[91], got[92]) == ((None, 0), ("", 0), ("Menus", 0))
 
 
+def test_passages_on_a_few_percent_of_a_site(spark):
+    # Made-up passages: the first stands on 3% of the big site's pages, the second on 2%, the last on 9 pages.
+    passages = [" ".join(f"{name}{k}" for k in range(60)) for name in ("first", "second", "rare")]
+
+    def text(i: int) -> str:
+        return "\n".join([f"own {i}", *(p for p, some in zip(passages, (i % 100 < 3, i % 50 == 7, i < 9)) if some), "end " * (i % 7 + 1) + str(i)])
+
+    docs = spark.createDataFrame(
+        [(i, "big", text(i)) for i in range(1000)] + [(2000 + i, "small", passages[0]) for i in range(5)],
+        "doc_id long, source string, text string",
+    )
+    got = {r.doc_id: r for r in drop_boilerplate_lines(docs).collect()}
+    assert not any(p in got[i].text for i in range(1000) for p in passages[:2])
+    assert sum(got[i].n_dropped_lines for i in range(1000)) == 30 + 20
+    assert sum(passages[2] in got[i].text for i in range(1000)) == 9
+    assert all(got[2000 + i].text == passages[0] for i in range(5))
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # A made-up tree: 1 has the replies 2 and 3, 3 has the reply 4; 8 and 9 answer each other.
     nodes = [(1, None, 0.0), (2, 1, 0.1), (3, 1, 0.9), (4, 3, 0.9), (8, 9, 1.0), (9, 8, 1.0)]
