@@ -3,8 +3,9 @@
 Text nodes of an article share few tag paths (such as html/body/article/p) and carry long text with
 punctuation, while menus and lists have many short nodes per path. For each page the characters and
 punctuation marks per node are averaged by path, smoothed over neighbouring paths, multiplied, and cut at a
-fraction of their standard deviation. The element that holds the text of the remaining paths is the
-article. All of its blocks are returned, short ones too, except for elements that mark themselves as
+fraction of their standard deviation. The article is every <article> or <main> that holds text of the
+remaining paths or, on pages without them, the innermost element that holds all such text and all
+titles and paragraphs. All of its blocks are returned, short ones too, except for elements that mark themselves as
 something else: menus, footers, sidebars, notices, adverts, forms, scripts and reader comments.
 """
 
@@ -49,6 +50,8 @@ MARKED = re.compile(rf"(?:^|\s)(?!(?:has|no|with|without)[-_])(?:(?:{MARKS})(?:[
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
 #: Paths below this fraction of the standard deviation of all path scores are no content.
 THRESHOLD = 0.8
+#: Titles and paragraphs belong to the article even if a long text beside them outweighs their paths.
+PROSE = ("h1", "h2", "p")
 
 
 class Page(HTMLParser):
@@ -145,18 +148,13 @@ def main_text(html: str | None) -> str:
     if not page.blocks:
         return ""
     paths = content_paths(page.blocks)
-    weight: dict[int, int] = {}
-    for path, holders, text in page.blocks:
-        for n in holders if path in paths else ():
-            weight[n] = weight.get(n, 0) + len(text)
-    total = max(weight.values(), default=0)
-    articles = [n for n in weight if page.tags[n] in ("article", "main")]
-    if articles:
-        chosen = max(articles, key=lambda n: (weight[n], -n))
-    else:  # the innermost element, other than a paragraph, that holds nearly all content
-        wide = [n for n in weight if weight[n] >= 0.9 * total and page.tags[n] in ("body", "div", "section", "td")]
-        chosen = max(wide, default=None)
-    return "\n".join(text for _, holders, text in page.blocks if chosen is None or chosen in holders)
+    content = [holders for path, holders, _ in page.blocks if path in paths]
+    chosen = {n for holders in content for n in holders if page.tags[n] in ("article", "main")}
+    if not chosen:  # the innermost element, other than a paragraph, that holds all content
+        content += [holders for path, holders, _ in page.blocks if path.rpartition("/")[2] in PROSE]
+        shared = set(content[0]).intersection(*content[1:])
+        chosen = set(sorted(n for n in shared if page.tags[n] in ("body", "div", "section", "td"))[-1:])
+    return "\n".join(text for _, holders, text in page.blocks if not chosen or chosen.intersection(holders))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -124,6 +124,11 @@ def test_toxicity_without_labels_or_texts(spark):
         ("<body><nav>Menu</nav><article><h1>T</h1><p>Text, long.</p><form>Send</form></article><footer>F</footer>", "T\nText, long."),
         ("<div class='cookie-notice'>We use them.</div><div><p>A, b.</p></div><div id=comments><p>Nice, nice, nice!</p></div>", "A, b."),
         ("<script>var a = '<p>no</p>'</script><main><p>Yes.</p><aside>Side.</aside></main>", "Yes."),
+        (
+            "<body><ul><li>Menu</ul><div id=content><h1>Title</h1><p>Lead</p><div class=text>" + "Long, long text. " * 300 + "</div></div>",
+            "Title\nLead\n" + ("Long, long text. " * 300).strip(),
+        ),
+        ("<article><p>One, two.</p></article><article><p>Three, four, five.</p></article><p>Out</p>", "One, two.\nThree, four, five."),
     ],
 )
 def test_main_text(html, text):
