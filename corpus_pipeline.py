@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagewise.llm.common import staged
+from pagewise.llm.common import numbered, staged
 from pagewise.llm.decontamination import drop_contaminated
 from pagewise.llm.mixing import mix_sources
 from pagewise.llm.near_dedup import drop_near_duplicates
@@ -38,8 +38,13 @@ def in_mixing_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their shard out of 16 of nearly equal bytes."""
-    return shard_documents(docs, shards=16)
+    """All documents with their shard out of 16 of nearly equal bytes, and slot, their place in it.
+
+    Tables don't keep the order of their rows, so the mixing order is worked out again here. Read by
+    slot, every stretch of a shard holds the sources in about their target weights.
+    """
+    mixed = shard_documents(staged(mix_sources(docs), "mixed"), shards=16)
+    return numbered(mixed, "shard", "mix_position", "slot", stretch=65_536).drop("mix_position")
 
 
 STAGES = [

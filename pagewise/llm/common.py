@@ -27,14 +27,20 @@ def present(column: str | Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column) if isinstance(column, str) else column), F.lit(""))
 
 
-def numbered(df: DataFrame, group: str, order: str, name: str, blocks: int = 1024) -> DataFrame:
+def numbered(
+    df: DataFrame, group: str, order: str, name: str, blocks: int = 1024, stretch: int | None = None
+) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in column ``name``.
 
     ``group`` must not be NULL. A group's rows are dealt by a hash of ``order`` to ``blocks`` blocks,
     numbered inside their block, and shifted by the sizes of the blocks before it. So no task holds
     a whole group, however large it is. Rows with equal ``order`` are numbered in any order.
+
+    With ``stretch``, ``order`` is a whole number and each range of that length is a block, so the
+    numbers of a group rise with ``order``.
     """
-    blocked = df.withColumn("_block", F.pmod(F.xxhash64(order), F.lit(blocks)).cast("int"))
+    dealt = F.floor(F.col(order) / stretch) if stretch else F.pmod(F.xxhash64(order), F.lit(blocks)).cast("int")
+    blocked = df.withColumn("_block", dealt)
     earlier = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = blocked.groupBy(F.col(group).alias("_group"), "_block").agg(F.count(F.lit(1)).alias("_rows"))
     shifts = staged(
