@@ -1,10 +1,10 @@
 r"""Finding and removing personal data, and the words that give it away.
 
-Addresses and numbers are found by pattern. Around each of them stand ordinary words, and some of
-those identify the same person or account on their own. The corpus tells which: a word's
+Addresses and numbers are found by pattern. The documents that hold them also hold ordinary words, and
+some of those identify the same person or account on their own. The corpus tells which: a word's
 disclosure is its pointwise mutual information with the protected value, divided by the value's own
 information content. At 1 the word occurs only with that value and reveals it fully; words at or
-above a threshold are removed along with it.
+above a threshold are removed wherever they stand, also from documents without the value.
 
 The patterns use possessive repeats and start only where a run of their characters starts (or right
 after the previous match), so that a text of one long run takes linear time.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.llm.common import staged
+from pagewise.llm.common import SPACES, staged
 
 #: Kinds in their order within equal starts, and the digits that a match may have.
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -28,7 +28,8 @@ PATTERNS = {
 }
 #: What a text must contain for a pattern to match at all; cheaper to look for.
 HINTS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
-TERM = r"(?<![^\x20\x09-\x0D])\p{L}{3,}+(?=[,;:.!?]*+(?:[\x20\x09-\x0D]|$))"
+TERM_START, TERM_END = r"(?<![^\x20\x09-\x0D])", r"(?=[,;:.!?]*+(?:[\x20\x09-\x0D]|$))"
+TERM = TERM_START + r"\p{L}{3,}+" + TERM_END
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 # Doubles every second digit from the right and sums the digits of the results.
@@ -42,82 +43,103 @@ VALID = {
     "card": f"length({_DIGITS}) between 12 and 19 and {_LUHN.format(digits=_DIGITS)}",
     "phone": f"length({_DIGITS}) between 9 and 15",
 }
+#: What tells a value from others, however it is written.
+SAME = {"email": "lower(m.value)", "ip": "m.value", "card": _DIGITS, "phone": _DIGITS}
 
+#: Two texts that agree in one of these bands, each two smallest hashes of runs of three words, count as copies.
+BANDS = 4
+_COPY_KEYS = rf"""transform(array(split(_text, r'{SPACES}')), w ->
+  transform(sequence(0, greatest(size(w) - 3, 0)), i -> xxhash64(slice(w, i + 1, 3))))"""
+_COPY_KEYS = f"""transform({_COPY_KEYS}, h -> transform(sequence(1, {BANDS}), b -> xxhash64(b,
+  array_min(transform(h, x -> xxhash64(x, b))), array_min(transform(h, x -> xxhash64(x, -b))))))[0]"""
 
-def found(text: str, pattern: str, margin: int = 0) -> str:
-    """SQL for all matches of ``pattern`` in ``text``: an array of (start, end, value, before, after).
+
+def found(text: str, pattern: str) -> str:
+    """SQL for all matches of ``pattern``, itself SQL, in ``text``: an array of (start, end, value).
 
     Places count code points from 0, with the end exclusive. They follow from the lengths of the
-    matches and of the pieces between them; ``before`` and ``after`` are up to ``margin`` characters
-    of those pieces.
+    matches and of the pieces between them.
     """
-    pieces = f"split({text}, r'{pattern}', -1)"
+    pieces = f"split({text}, {pattern}, -1)"
     return f"""aggregate(
-      zip_with(zip_with({pieces}, slice({pieces}, 2, 1000000000), (a, b) -> named_struct('gap', a, 'next', b)),
-               regexp_extract_all({text}, r'{pattern}', 0), (g, hit) -> named_struct('gap', g.gap, 'next', g.next, 'hit', hit)),
-      named_struct('at', 0, 'all', cast(array() as
-        array<struct<start: int, end: int, value: string, before: string, after: string>>)),
+      zip_with({pieces}, regexp_extract_all({text}, {pattern}, 0), (gap, hit) -> named_struct('gap', gap, 'hit', hit)),
+      named_struct('at', 0, 'all', cast(array() as array<struct<start: int, end: int, value: string>>)),
       (s, z) -> if(z.hit is null, s, named_struct(
         'at', s.at + length(z.gap) + length(z.hit),
         'all', concat(s.all, array(named_struct(
-          'start', s.at + length(z.gap), 'end', s.at + length(z.gap) + length(z.hit), 'value', z.hit,
-          'before', right(z.gap, {margin}), 'after', left(z.next, {margin})))))),
+          'start', s.at + length(z.gap), 'end', s.at + length(z.gap) + length(z.hit), 'value', z.hit))))),
       s -> s.all)"""
 
 
-def _entities(margin: int) -> str:
-    """SQL for the valid matches of every kind in ``_text``, with the words around them."""
+def _entities() -> str:
+    """SQL for the valid matches of every kind in ``_text``."""
     kinds = []
     for rank, kind in enumerate(KINDS[:4]):
-        # Words cut off at the edge of the margin are left out.
-        words = f"""concat(
-          transform(filter({found('m.before', TERM)}, w -> w.start > 0 or length(m.before) < {margin}),
-                    w -> named_struct('term', lower(w.value), 'start', m.start - length(m.before) + w.start,
-                                      'end', m.start - length(m.before) + w.end)),
-          transform(filter({found('m.after', TERM)}, w -> w.end < {margin}),
-                    w -> named_struct('term', lower(w.value), 'start', m.end + w.start, 'end', m.end + w.end)))"""
-        matches = f"transform(filter({found('_text', PATTERNS[kind], margin)}, m -> {VALID[kind]}), " + (
-            f"m -> named_struct('start', m.start, 'rank', {rank}, 'end', m.end, "
-            f"'value', xxhash64(m.value), 'near', {words}))"
+        pattern = f"r'{PATTERNS[kind]}'"
+        matches = f"transform(filter({found('_text', pattern)}, m -> {VALID[kind]}), " + (
+            f"m -> named_struct('start', m.start, 'rank', {rank}, 'end', m.end, 'value', xxhash64({SAME[kind]})))"
         )
         kinds.append(f"if(_text rlike r'{HINTS[kind]}', {matches}, null)")
     return f"flatten(filter(array({', '.join(kinds)}), k -> k is not null))"
 
 
-def disclosing_terms(spans: DataFrame, docs: DataFrame, text: str, threshold: float, min_contexts: int) -> DataFrame:
-    """(value, term): words near a protected value that disclose it, by counts over all ``docs``.
+def disclosing_terms(spans: DataFrame, docs: DataFrame, threshold: float, min_documents: int) -> DataFrame:
+    """(term): words that disclose a protected value, by counts over all ``docs`` (_doc, _text).
 
-    A word must stand near the value in ``min_contexts`` different surroundings, so that copies of one
-    text are no evidence.
+    A word must share ``min_documents`` documents with the value that are no copies of each other, as
+    all words of a copied text go together. So only values in that many documents are looked at.
     """
-    found_values = spans.select("_doc", F.explode("_found").alias("m"))
-    near = found_values.select(
-        "_doc", "m.value", F.xxhash64("m.near.term").alias("around"), F.explode("m.near.term").alias("term")
+    values = spans.select("_doc", F.explode("_found.value").alias("value")).distinct()
+    repeated = values.groupBy("value").agg(F.count(F.lit(1)).alias("value_docs"))
+    repeated = staged(repeated.where(F.col("value_docs") >= min_documents), "repeated-values")
+    holders = staged(values.join(repeated, "value"), "documents-of-values")
+    words = F.array_distinct(F.expr(f"transform(regexp_extract_all(_text, r'{TERM}', 0), w -> lower(w))"))
+    texts = docs.join(holders.select("_doc").distinct(), "_doc", "left_semi").dropDuplicates(["_doc"])
+    texts = staged(texts.select("_doc", words.alias("_words"), F.expr(_COPY_KEYS).alias("_keys")), "texts-with-values")
+    # The first document of each band is no copy in it; one that is first in all its bands is new evidence.
+    fresh = (
+        holders.join(texts.select("_doc", F.explode("_keys").alias("key")), "_doc")
+        .groupBy("value", "key")
+        .agg(F.min("_doc").alias("_doc"))
+        .groupBy("value", "_doc")
+        .agg(F.count(F.lit(1)).alias("firsts"))
+        .where(F.col("firsts") == BANDS)
     )
     together = (
-        near.groupBy("value", "term", "around")
-        .agg(F.count_distinct("_doc").alias("docs"))
-        .groupBy("value", "term")
-        .agg(F.count(F.lit(1)).alias("contexts"), F.sum("docs").alias("both"))
-        .where(F.col("contexts") >= min_contexts)
+        holders.join(staged(fresh, "new-evidence"), ["value", "_doc"], "left")
+        .join(texts.select("_doc", "_words"), "_doc")
+        .select("value", "value_docs", "firsts", F.explode("_words").alias("term"))
+        .groupBy("value", "value_docs", "term")
+        .agg(F.count(F.lit(1)).alias("both"), F.count("firsts").alias("new"))
+        .where(F.col("new") >= min_documents)
     )
-    together = staged(together, "terms-near-values")
-    with_value = found_values.groupBy("m.value").agg(F.count_distinct("_doc").alias("value_docs"))
-    words = F.array_distinct(F.expr(f"regexp_extract_all(lower({text}), r'{TERM}', 0)"))
+    together = staged(together, "terms-with-values")
     with_term = (
         docs.select(F.explode(words).alias("term"))
         .join(together.select("term").distinct(), "term", "left_semi")
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("term_docs"))
     )
-    total = docs.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    content = F.log2(F.lit(float(max(total, 1))) / F.col("value_docs"))
-    mutual = F.log2(F.col("both") * float(max(total, 1)) / (F.col("value_docs") * F.col("term_docs")))
-    return (
-        together.join(with_value, "value")
-        .join(with_term, "term")
-        .where((content > 0) & (mutual >= content * threshold))
-        .select("value", "term")
+    total = float(max(docs.count(), 1))
+    content = F.log2(F.lit(total) / F.col("value_docs"))
+    mutual = F.log2(F.col("both") * total / (F.col("value_docs") * F.col("term_docs")))
+    telling = together.join(with_term, "term").where((content > 0) & (mutual >= content * threshold))
+    return telling.select("term").distinct()
+
+
+def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(_doc, _terms): every place of one of the ``terms`` in ``docs`` (_doc, _text)."""
+    written = F.array_distinct(F.expr(f"regexp_extract_all(_text, r'{TERM}', 0)"))
+    hits = (
+        docs.select("_doc", F.explode(written).alias("word"))
+        .withColumn("term", F.lower("word"))
+        .join(terms, "term")
+        .groupBy("_doc")
+        .agg(F.array_join(F.collect_set("word"), "|").alias("_any"))
+    )
+    places = found("_text", f"concat(r'{TERM_START}(?:', _any, r'){TERM_END}')")
+    return docs.join(staged(hits, "documents-with-terms"), "_doc").dropDuplicates(["_doc"]).selectExpr(
+        "_doc", f"transform({places}, m -> named_struct('start', m.start, 'rank', 4, 'end', m.end)) as _terms"
     )
 
 
@@ -126,29 +148,20 @@ def find_personal_data(
     doc_id: str = "doc_id",
     text: str = "text",
     threshold: float = 0.9,
-    min_contexts: int = 3,
-    margin: int = 48,
+    min_documents: int = 3,
 ) -> DataFrame:
     """One row per document: doc_id and its spans (start, rank, end, kind), sorted.
 
-    Kinds are email, ip, card and phone, by pattern, and term for words that disclose one of them
-    within ``margin`` characters. A NULL text has no spans. Rows that repeat an id and its text have
+    Kinds are email, ip, card and phone, by pattern, and term for words that disclose one of them,
+    wherever they stand. A NULL text has no spans. Rows that repeat an id and its text have
     the same spans.
     """
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    spans = staged(
-        keyed.select("doc_id", F.xxhash64("doc_id", "_text").alias("_doc"), F.expr(_entities(margin)).alias("_found")),
-        "personal-data",
-    )
-    telling = staged(disclosing_terms(spans, keyed, "_text", threshold, min_contexts), "disclosing-terms")
-    words = (
-        spans.select("_doc", F.explode("_found").alias("m"))
-        .select("_doc", "m.value", F.explode("m.near").alias("w"))
-        .select("_doc", "value", "w.term", "w.start", "w.end")
-        .join(telling, ["value", "term"])
-        .groupBy("_doc")
-        .agg(F.collect_set(F.struct("start", F.lit(4).alias("rank"), "end")).alias("_terms"))
-    )
+    keyed = keyed.withColumn("_doc", F.xxhash64("doc_id", "_text"))
+    spans = staged(keyed.select("doc_id", "_doc", F.expr(_entities()).alias("_found")), "personal-data")
+    texts = keyed.select("_doc", "_text")
+    telling = staged(disclosing_terms(spans, texts, threshold, min_documents), "disclosing-terms")
+    words = term_spans(texts, telling)
     own = "transform(_found, m -> named_struct('start', m.start, 'rank', m.rank, 'end', m.end))"
     kinds = "array(" + ", ".join(f"'{k}'" for k in KINDS) + ")"
     return spans.join(staged(words, "term-spans"), "_doc", "left").selectExpr(

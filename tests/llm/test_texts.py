@@ -73,6 +73,24 @@ def test_words_that_disclose_a_value_are_found(spark):
     assert "[term] wrote from [email]" in clean[0] and clean[50] == texts[50]
 
 
+def test_disclosing_words_are_marked_wherever_they_stand(spark):
+    # Made-up names and addresses. Quillon stands far from the address or without it; Zeppo only in copies of one text.
+    rng = random.Random(3)
+    plain = ["time", "water", "paper", "green", "house", "stone", "river", "cloud", "light", "train"]
+
+    def some(n: int) -> str:
+        return " ".join(rng.choices(plain, k=n))
+
+    copied = some(60)
+    texts = [f"Quillon, {some(40)} {'Q' if i % 2 else 'q'}@mail.example {some(9)}" for i in range(8)]
+    texts += [f"{some(20)} QUILLON. {some(5)} Quillon"] + [f"Zeppo {copied} z@mail.example {i}" for i in range(8)]
+    texts += [some(30) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert marked[0] == ["Quillon", "q@mail.example"] and marked[8] == ["QUILLON", "Quillon"]
+    assert marked[9] == ["z@mail.example"] and not any(marked[i] for i in range(17, len(texts)))
+
+
 def test_measures_equal_brute_force(spark, sf0001):
     rows = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).limit(150).collect()
     for text in [r.text for r in rows] + [None, "", "a a a a", "x y z x y z", " \n\n \n", "é\xa0é #\n#"]:
