@@ -14,6 +14,7 @@ from pagewise.llm import (
     quality,
     sharding,
     toxicity,
+    vector_codes,
 )
 from pagewise.sources.tables import read_table
 
@@ -67,3 +68,8 @@ def mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that stand on too many documents of the same source."""
     return line_dedup.drop_boilerplate_lines(read_table(spark, data_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding as eight numbers of codebook entries, with what is lost by that."""
+    return vector_codes.compressed_vectors(read_table(spark, data_dir, "embeddings"), parts=8, entries=16, rounds=6)
