@@ -10,6 +10,7 @@ from pagewise.llm import (
     line_dedup,
     mixing,
     near_dedup,
+    passages,
     privacy,
     quality,
     sharding,
@@ -73,3 +74,8 @@ def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable embedding as eight numbers of codebook entries, with what is lost by that."""
     return vector_codes.compressed_vectors(read_table(spark, data_dir, "embeddings"), parts=8, entries=16, rounds=6)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with how much of it stands in earlier documents, in strings of 50 bytes or more."""
+    return passages.repeats_report(read_table(spark, data_dir, "documents"), length=50)
