@@ -90,8 +90,7 @@ class Pieces:
     def strings(self) -> pd.DataFrame:
         """Every string by itself."""
         at = np.flatnonzero(self.inside)
-        rank = self.ranks(at, self.length)
-        return self.rows(rank, rank, at, at)
+        return self.rows(self.ranks(at, self.length), np.zeros(len(at), np.uint64), at, at)
 
     def runs(self) -> pd.DataFrame:
         """Neighbouring strings with the same anchor as one row."""
@@ -132,9 +131,10 @@ def _in_pieces(texts: Iterator[tuple[int, int, bytes]], length: int) -> Iterator
 
 def _settled_first(rows: pd.DataFrame) -> pd.DataFrame:
     """The rows of a batch, with those known to repeat joined to longer stretches and dealt anywhere."""
-    run, doc, at, size = (rows[c].to_numpy() for c in ("run", "doc", "at", "size"))
-    order = run.argsort()
-    starts = np.flatnonzero(np.append(True, np.diff(run[order]) != 0))
+    doc, at, size = (rows[c].to_numpy() for c in ("doc", "at", "size"))
+    whole = (rows["rank"] + rows["run"]).to_numpy()  # a single string has no rank as a run
+    order = whole.argsort()
+    starts = np.flatnonzero(np.append(True, np.diff(whole[order]) != 0))
     known = np.empty(len(rows), bool)
     known[order] = doc[order] > np.repeat(np.minimum.reduceat(doc[order], starts), np.diff(starts, append=len(rows)))
     k = np.flatnonzero(known)
@@ -151,16 +151,17 @@ def _sorted_repeats(rows: DataFrame) -> DataFrame:
     """(doc, at, size, open): rows that an earlier document repeats, and as open those that it may repeat in part."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_run, first_doc = None, 0
+        last, first_doc = None, 0
         for b in batches:
             if not len(b):
                 continue
             rank, runs, doc = b["rank"].to_numpy(), b["run"].to_numpy(), b["doc"].to_numpy()
-            starts = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+            whole = rank + runs
+            starts = np.flatnonzero(np.append(True, whole[1:] != whole[:-1]))
             firsts = doc[starts]
-            if runs[0] == last_run:
+            if whole[0] == last:
                 firsts[0] = first_doc
-            last_run, first_doc = runs[-1], firsts[-1]
+            last, first_doc = whole[-1], firsts[-1]
             repeated = (doc > np.repeat(firsts, np.diff(starts, append=len(b)))) | b.known.to_numpy()
 
             starts = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
