@@ -16,7 +16,7 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 FLOAT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+INTEGER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]*)$"
 
 # Accepted spellings of a flag, compared after trimming and lower-casing.
 TRUE_WORDS = ("1", "t", "true", "y", "yes")
@@ -47,11 +47,13 @@ def lenient_decimal(c: Column | str) -> Column:
 def lenient_int(c: Column | str) -> Column:
     """Text to 32-bit integer, truncating a fraction toward zero.
 
-    Only sign, digits, an optional point and more digits are accepted; exponent forms, values
-    outside the 32-bit range and any other text give NULL.
+    Accepted are an optional sign, then digits with or without a point and further digits, or a point
+    with or without digits after it ('.5' and '.' are 0). Exponent forms, values outside the 32-bit
+    range and any other text give NULL.
     """
     t = strip_ws(c)
-    return F.when(t.rlike(INTEGER_PATTERN), F.substring_index(t, ".", 1).try_cast("int"))
+    whole = F.substring_index(t, ".", 1)
+    return F.when(t.rlike(INTEGER_PATTERN), F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("int")))
 
 
 def lenient_bool(c: Column | str) -> Column:

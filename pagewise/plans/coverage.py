@@ -12,9 +12,10 @@ from pagewise.functions.names import base_name, end_offset, page_name, start_off
 from pagewise.operators.dominance import dominance_counts
 from pagewise.operators.intervals import coverage_runs, overlapping_pairs
 from pagewise.operators.scan import running
-from pagewise.plans.extract import DEFAULT_RUN_DATE, publish_pages
+from pagewise.plans.extract import DEFAULT_RUN_DATE
 from pagewise.plans.landing import cursor_of, file_stats
 from pagewise.session import run_dir
+from pagewise.sources.page_files import publish_pages
 from pagewise.sources.tables import landed_records, landing_listing, source_records
 from pagewise.spec import PAGE_PREFIX
 
@@ -113,7 +114,7 @@ def backfill_gaps(
         F.concat(F.lit("["), F.array_join(F.transform("_rows", lambda r: r["record"]), ","), F.lit("]")).alias("body"),
     )
     if rows.limit(1).count():
-        publish_pages(spark, pages, f"{work}/landing", f"{work}/bodies")
+        publish_pages(spark, pages, f"{work}/landing")
     return rows.select("file_name", "row_offset", "record")
 
 

@@ -3,14 +3,13 @@
 Pages are read in waves of parallel pages; each wave is written to a staging table under the run
 folder (so nothing is fetched twice and lineage stays short) and the read stops at the first page
 without records. Landed pages are built with one bounded group per page (at most
-``page_size`` records) and published in offset order under their exact names, never replacing a
+``page_size`` records) and published by the executors under their exact names, never replacing a
 file and stopping at the first page that cannot be published.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 from pagewise.functions.names import page_name
 from pagewise.plans.landing import cursor_of
 from pagewise.session import run_dir
-from pagewise.sources.paged import read_pages
+from pagewise.sources.page_files import publish_pages
+from pagewise.sources.paged import next_offset, read_pages
 from pagewise.sources.tables import landing_listing, source_records
 from pagewise.spec import PAGE_PREFIX
 
@@ -26,12 +26,6 @@ DEFAULT_RUN_DATE = dt.date(2025, 12, 31)
 OUTPUT_SCHEMA = "file_name string, row_offset bigint, record string"
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def paged_read_waves(
     spark: SparkSession,
     fetcher: dict,
@@ -39,8 +33,12 @@ def paged_read_waves(
     page_size: int,
     staging: str,
     wave_pages: int | None = None,
+    past_gaps: bool = False,
 ) -> DataFrame:
-    """All records from ``start`` up to the first page without any, staged wave by wave."""
+    """All records from ``start`` up to the first page without any, staged wave by wave.
+
+    With ``past_gaps`` a page without records is no end as long as the remote has later ones.
+    """
     wave_pages = wave_pages or max(4, spark.sparkContext.defaultParallelism * 2)
     offset, wave = start, 0
     while True:
@@ -51,14 +49,13 @@ def paged_read_waves(
         )  # at most wave_pages rows
         pages = [offset + i * page_size for i in range(wave_pages)]
         stop = next((p for p in pages if not counts.get(p)), None)
-        if stop is not None:
-            break
         offset, wave = offset + wave_pages * page_size, wave + 1
-    return (
-        spark.read.parquet(staging)
-        .where(F.col("row_offset") < stop)
-        .select("row_offset", "record")
-    )
+        if stop is not None and past_gaps and (later := next_offset(fetcher, offset)) is not None:
+            offset, stop = later - (later - start) % page_size, None
+        elif stop is not None:
+            break
+    records = spark.read.parquet(staging).select("row_offset", "record")
+    return records if past_gaps else records.where(F.col("row_offset") < stop)
 
 
 def table_fetcher(data_dir: str) -> dict:
@@ -90,41 +87,6 @@ def build_pages(records: DataFrame, start: int, page_size: int, run_date: dt.dat
     )
 
 
-@dataclass
-class Published:
-    """Names of the page files a run published and the folder they were published to."""
-
-    names: list[str]
-    root: str
-
-
-def publish_pages(spark: SparkSession, pages: DataFrame, landing_root: str, staging: str) -> Published:
-    """Write each page body as its own file named ``file_name`` under ``landing_root``.
-
-    Bodies are written once by Spark into ``staging`` (one file per page) and then moved into
-    place in offset order. An existing file is never replaced: publishing stops there and fails,
-    so the landed pages always end at the first page that could not be published.
-    """
-    pages.select("file_name", "page_start", "body").write.partitionBy("file_name", "page_start").mode(
-        "errorifexists"
-    ).text(staging)
-    fs, _ = _jvm_fs(spark, landing_root)
-    jvm = spark.sparkContext._jvm
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(landing_root))
-    order = sorted(
-        (int(r.page_start), r.file_name) for r in pages.select("page_start", "file_name").collect()
-    )  # one row per published page
-    done = []
-    for page_start, name in order:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{staging}/file_name={name}/page_start={page_start}")
-        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-        target = jvm.org.apache.hadoop.fs.Path(f"{landing_root.rstrip('/')}/{name}")
-        if len(parts) != 1 or fs.exists(target) or not fs.rename(parts[0], target):
-            raise RuntimeError(f"could not publish page {name}; pages before it are landed")
-        done.append(name)
-    return Published(done, landing_root)
-
-
 def refuse_landed_ranges(listing: DataFrame, start: int) -> None:
     """Fail if pages from ``start`` could overlap a landed range, i.e. start is below the cursor."""
     cursor = int(cursor_of(listing).first()[0])
@@ -147,8 +109,8 @@ def land_records(
     if last is None or last < start:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
     refuse_landed_ranges(listing, start)
-    pages = stage_pages(spark, build_pages(records, start, page_size, run_date, int(last)), f"{staging}-pages")
-    publish_pages(spark, pages, landing_root, staging)
+    pages = stage_pages(spark, build_pages(records, start, page_size, run_date, int(last)), staging)
+    publish_pages(spark, pages, landing_root)
     page = (F.lit(start) + F.floor((F.col("row_offset") - start) / page_size) * page_size).cast("bigint")
     return (
         records.where(F.col("row_offset") >= start)
@@ -203,7 +165,7 @@ def page_files(
         return spark.createDataFrame([], "file_name string, page_start bigint, page_end bigint, record_count bigint, body string")
     work = run_dir(spark, "page_files")
     pages = stage_pages(spark, build_pages(records, start, page_size, run_date, int(last)), f"{work}/pages")
-    publish_pages(spark, pages, f"{work}/landing", f"{work}/bodies")
+    publish_pages(spark, pages, f"{work}/landing")
     return pages
 
 

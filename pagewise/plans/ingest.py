@@ -22,7 +22,7 @@ from pagewise.plans.merge import merge_keep_best, merged_spending, normalized_ba
 from pagewise.plans.records import readable_listed_records
 from pagewise.plans.sql import keep_best_sql, merged_sql, normalize_sql
 from pagewise.session import run_dir
-from pagewise.sources.landing import json_files, list_files, read_landed_json
+from pagewise.sources.landing import json_files, list_files, read_landed_pages
 from pagewise.sources.tables import landed_records, landing_listing, processed_table
 from pagewise.sources.versioned import MANIFEST_SCHEMA, VersionedTable, write_quarantine
 from pagewise.spec import SPENDING, DatasetSpec
@@ -261,7 +261,7 @@ def daily_run(
     new_paths = [r.path for r in unseen.select("path").collect()]  # one row per new page file
     all_records = records
     if new_paths:
-        all_records = records.unionByName(read_landed_json(spark, new_paths))
+        all_records = records.unionByName(read_landed_pages(spark, new_paths))
     return ingest_new_files(spark, all_listing, all_records, table, manifest, f"{work}/ingest")
 
 

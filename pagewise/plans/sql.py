@@ -33,7 +33,8 @@ def decimal_sql(expr: str) -> str:
 def int_sql(expr: str) -> str:
     t = strip_sql(expr)
     return (
-        f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]*)?') "
+        f"CASE WHEN regexp_full_match({t}, '[+-]?\\.[0-9]*') THEN 0 "
+        f"WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]*)?') "
         f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS INTEGER) END"
     )
 

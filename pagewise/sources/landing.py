@@ -7,10 +7,15 @@ is unreadable as a whole and is quarantined so that it can be fetched again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagewise.functions.json_record import parse_record
 from pagewise.session import run_dir
+from pagewise.sources.paged import raw_elements
 from pagewise.spec import SPENDING, DatasetSpec
 
 
@@ -62,6 +67,28 @@ def read_landed_json(
     )
 
 
+def read_landed_pages(spark: SparkSession, paths: list[str] | str, spec: DatasetSpec = SPENDING) -> DataFrame:
+    """Like ``read_landed_json``, but with each value exactly as the page has it.
+
+    Spark's JSON reader writes unquoted numbers anew ('1e3' as '1000.0'). Here each page, a file of bounded size,
+    is split into its records, and these are parsed strictly. A file that is no JSON array is one all-NULL row.
+    """
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, text in zip(batch.path, batch.value):
+                try:
+                    records = raw_elements(text)
+                except (ValueError, IndexError):
+                    records = [None]
+                yield pd.DataFrame({"path": path, "record": records}, dtype=object)
+
+    pages = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
+    records = pages.mapInPandas(split, "path string, record string")
+    parsed = records.select("path", parse_record(spec.wide_fields)("record").alias("parsed"))
+    return parsed.select(F.col("path").alias(spec.file_column), *[f"parsed.{c}" for c in spec.wide_fields])
+
+
 def all_fields_null(spec: DatasetSpec = SPENDING) -> Column:
     """True for a record whose every field is NULL: the mark of a cut-off file.
 

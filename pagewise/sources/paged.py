@@ -63,6 +63,18 @@ def fetch_page(fetcher: dict, offset: int, size: int) -> list[tuple[int, str]]:
     raise ValueError(f"unknown fetcher kind {kind!r}")
 
 
+def next_offset(fetcher: dict, offset: int) -> int | None:
+    """The offset of the first record at or after ``offset``; None behind the last one."""
+    if fetcher.get("kind") == "table":
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+
+        scan = ds.dataset(fetcher["path"], format="parquet").scanner(["row_offset"], ds.field("row_offset") >= offset)
+        smallest = (pc.min(batch.column(0)).as_py() for batch in scan.to_batches() if len(batch))
+        return min(smallest, default=None)
+    return next((at for at, _ in fetch_page(fetcher, offset, 1)), None)
+
+
 class PagePartition(InputPartition):
     """One page of the remote, identified by its first offset."""
 

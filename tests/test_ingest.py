@@ -127,16 +127,17 @@ def test_daily_spending_run_matches_sql(spark, sf001):
 def test_page_files_round_trip(spark, sf0001):
     import glob
 
-    from pagewise.plans.extract import build_pages, publish_pages
+    from pagewise.plans.extract import build_pages
+    from pagewise.sources.page_files import publish_pages
 
     work = run_dir(spark, "test-pages")
     records = spark.read.parquet(f"{sf0001}/source_records.parquet")
     last = records.agg(F.max("row_offset")).first()[0]
     pages = build_pages(records, 0, 64, dt.date(2026, 4, 1), int(last))
-    published = publish_pages(spark, pages, f"{work}/landing", f"{work}/bodies")
+    published = publish_pages(spark, pages, f"{work}/landing")
     bodies = {r.file_name: r.body for r in pages.collect()}
     on_disk = {os.path.basename(p): open(p).read().rstrip("\n") for p in glob.glob(f"{work}/landing/*.json")}
-    assert on_disk == bodies and sorted(published.names) == sorted(bodies)
+    assert on_disk == bodies and sorted(r.file_name for r in published.collect()) == sorted(bodies)
     # Every page re-read as text holds exactly its records, in offset order.
     for name, text in on_disk.items():
         start, end = (int(x) for x in name.split("_")[2:4])
@@ -144,11 +145,12 @@ def test_page_files_round_trip(spark, sf0001):
         assert text == "[" + ",".join(expected) + "]"
     # Publishing the same pages again never replaces a file.
     with pytest.raises(RuntimeError):
-        publish_pages(spark, pages, f"{work}/landing", f"{work}/bodies-again")
+        publish_pages(spark, pages, f"{work}/landing")
 
 
 def test_failed_middle_page_stops_the_cursor_before_it(spark, sf0001):
-    from pagewise.plans.extract import build_pages, publish_pages
+    from pagewise.plans.extract import build_pages
+    from pagewise.sources.page_files import publish_pages
     from pagewise.plans.landing import cursor_of
     from pagewise.sources.landing import list_files
 
@@ -166,7 +168,7 @@ def test_failed_middle_page_stops_the_cursor_before_it(spark, sf0001):
     with open(f"{landing_root}/{blocked_name}", "w") as fh:
         fh.write("[]")
     with pytest.raises(RuntimeError):
-        publish_pages(spark, pages, landing_root, f"{work}/bodies")
+        publish_pages(spark, pages, landing_root)
     landed = {os.path.basename(r.path) for r in list_files(spark, landing_root).collect()}
     assert names[0][1] in landed
     assert not any(name in landed for _, name in names[2:])
