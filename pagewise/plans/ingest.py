@@ -205,13 +205,11 @@ FULL_RELOAD_SQL = _full_reload_sql()
 def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append normalized landed records to the processed table without deduplication.
 
-    The existing table is first adopted as version 1 of a table in the run folder; the batch is
-    then added as new files of that version, leaving the existing rows untouched.
+    The new version refers to the existing files and adds the batch as new ones; no existing row is rewritten.
     """
-    table = processed_store(spark, run_dir(spark, "append_batch"))
-    table.write(processed_table(spark, data_dir))
-    path = table.append(normalize(landed_records(spark, data_dir)))
-    return spark.read.schema(SPENDING.long_schema).parquet(path)
+    table = processed_store(spark, run_dir(spark, "append_batch"), _seed(data_dir, "processed_spending"))
+    table.append(normalize(landed_records(spark, data_dir)))
+    return table.read()
 
 
 def table_diff(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,17 +4,21 @@ A table lives under ``root`` as ``v000001/``, ``v000002/``, ... and readers take
 version that carries Spark's ``_SUCCESS`` marker. A merge therefore never overwrites the data it is
 reading, and a failed write leaves the previous version current. An existing unversioned Parquet
 table can serve as the starting version (``seed``). One writer per table is assumed.
+
+A version made by appending holds no rows. Its ``_FOLDERS`` file lists the folders of the version before it
+and the one with the new rows, so nothing is copied and the older version still reads as before.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-#: A file in the folder of a version that rows were appended to.
-APPENDED = "_APPENDED"
+#: A file in the folder of a version made by appending: the folders that hold its rows, one a line.
+FOLDERS = "_FOLDERS"
 VERSION_DIR = re.compile(r"^v(\d{6})$")
 
 
@@ -30,6 +34,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create the small file ``path``; fails if it exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of the small file ``path``."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write completed, in ascending order."""
     fs, p = _fs(spark, root)
@@ -72,36 +96,42 @@ class VersionedTable:
         return bool(committed_versions(self.spark, self.root))
 
     def merged(self) -> bool:
-        """True if the current version is one that nothing has been appended to since it was written."""
-        return self.has_versions() and not path_exists(self.spark, f"{self.current_path()}/{APPENDED}")
+        """True if the current version was written as a whole, so that a merge left one row per key."""
+        return self.has_versions() and not path_exists(self.spark, f"{self.current_path()}/{FOLDERS}")
+
+    def folders(self) -> list[str]:
+        """The folders that hold the rows of the current version."""
+        path = self.current_path()
+        if path and path_exists(self.spark, f"{path}/{FOLDERS}"):
+            return read_text(self.spark, f"{path}/{FOLDERS}").splitlines()
+        return [path] if path else []
 
     def read(self) -> DataFrame:
         """The current version; an empty table of the given schema when there is none yet."""
-        path = self.current_path()
-        if path is None:
+        return self.read_folders(self.folders())
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def next_path(self) -> str:
+        versions = committed_versions(self.spark, self.root)
+        return self.version_path((versions[-1] if versions else 0) + 1)
 
     def write(self, df: DataFrame) -> str:
         """Write ``df`` as the next version and return its path; never replaces a version."""
-        versions = committed_versions(self.spark, self.root)
-        path = self.version_path((versions[-1] if versions else 0) + 1)
+        path = self.next_path()
         df.select(*self.schema.names).write.mode("errorifexists").parquet(path)
         return path
 
     def append(self, df: DataFrame) -> str:
-        """Add files to the current version without rewriting its rows (creates v1 if absent)."""
-        versions = committed_versions(self.spark, self.root)
-        if versions:
-            path = self.version_path(versions[-1])
-            df.select(*self.schema.names).write.mode("append").parquet(path)
-        elif self.seed is not None:
-            raise ValueError("cannot append to a seed table; write a version first")
-        else:
-            path = self.write(df)
-        # Appended rows can repeat a key; the mark lasts until a merge writes the next version.
-        fs, mark = _fs(self.spark, f"{path}/{APPENDED}")
-        fs.create(mark, True).close()
+        """Add ``df`` to the rows of the current version, as a new version that leaves these rows where they are."""
+        rows = f"{self.root}/rows-{uuid.uuid4().hex[:12]}"
+        df.select(*self.schema.names).write.mode("errorifexists").parquet(rows)
+        path = self.next_path()
+        write_text(self.spark, f"{path}/{FOLDERS}", "\n".join([*self.folders(), rows]))
+        write_text(self.spark, f"{path}/_SUCCESS")
         return path
 
 

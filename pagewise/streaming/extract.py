@@ -1,30 +1,36 @@
 """The paged extract as a stream: a streaming Python Data Source whose offsets are record offsets.
 
-Each micro-batch covers whole pages from the current offset; the driver probes ahead page by page
-(at most ``pages_per_batch``) and stops at the first page that is not full, so the stream ends when
-the remote has nothing new. Every batch lands its pages as files; the checkpoint holds the offset,
-so a restart resumes after the last landed page. A page file that already exists from a replayed
-batch is left as it is.
+Each micro-batch covers pages of consecutive offsets. To find where they end, the driver asks the remote for
+single records; the executors fetch the pages and write them as files. Progress is in the checkpoint and in the
+landed files, so a restart resumes after the last landed page and lands no offset twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from pagewise.functions.names import page_name
+from pagewise.functions.names import base_name, page_name, start_offset
 from pagewise.plans.extract import DEFAULT_RUN_DATE, table_fetcher
 from pagewise.plans.landing import cursor_of
 from pagewise.session import run_dir
-from pagewise.sources.paged import SCHEMA, fetch_page
+from pagewise.sources.landing import list_files
+from pagewise.sources.page_files import publish_pages
+from pagewise.sources.paged import fetch_page, next_offset
 from pagewise.sources.tables import landing_listing
+from pagewise.sources.versioned import path_exists
 from pagewise.spec import PAGE_PREFIX
 
 
+SCHEMA = "page_start bigint, page_end bigint, row_offset bigint, record string"
+
+
 class PageRange(InputPartition):
     """Offsets [start, end) of one page of a micro-batch."""
 
@@ -33,6 +39,19 @@ class PageRange(InputPartition):
         self.start, self.end = start, end
 
 
+def page_end(fetcher: dict, start: int, page_size: int) -> int:
+    """Where the page from ``start`` ends: behind the remote's last record at most, ``start`` if it has no records.
+
+    Offsets may be missing anywhere in the page. Only single records are asked for.
+    """
+    first = next_offset(fetcher, start)
+    if first is None or first >= start + page_size:
+        return start
+    if next_offset(fetcher, start + page_size) is not None:
+        return start + page_size
+    return bisect_left(range(first, start + page_size), True, key=lambda at: next_offset(fetcher, at) is None) + first
+
+
 class PagedStreamReader(DataSourceStreamReader):
     """Streaming reader whose offsets are record offsets of the remote."""
 
@@ -47,25 +66,24 @@ class PagedStreamReader(DataSourceStreamReader):
         return {"offset": self.start}
 
     def latestOffset(self) -> dict:
-        """Probe ahead page by page: one record at a page's last slot shows the page is full, so
-        the driver downloads at most one record per full page and one short page in full."""
-        offset = self.known
+        """The end of the next pages, at most ``pages_per_batch``, up to the first one without records."""
         for _ in range(self.pages_per_batch):
-            if fetch_page(self.fetcher, offset + self.page_size - 1, 1):
-                offset += self.page_size
-                continue
-            offset += len(fetch_page(self.fetcher, offset, self.page_size))
-            break
-        self.known = offset
-        return {"offset": offset}
+            end = page_end(self.fetcher, self.known, self.page_size)
+            full, self.known = end == self.known + self.page_size, end
+            if not full:
+                break
+        return {"offset": self.known}
 
     def partitions(self, start: dict, end: dict):
         s, e = int(start["offset"]), int(end["offset"])
         return [PageRange(p, min(p + self.page_size, e)) for p in range(s, e, self.page_size)]
 
     def read(self, partition: PageRange):
-        for offset, record in fetch_page(self.fetcher, partition.start, partition.end - partition.start):
-            yield (partition.start, offset, record)
+        offset = partition.start
+        while offset < partition.end and (rows := fetch_page(self.fetcher, offset, partition.end - offset)):
+            for offset, record in rows:
+                yield (partition.start, partition.end, offset, record)
+            offset += 1
 
     def commit(self, end: dict) -> None:
         return None
@@ -85,30 +103,30 @@ class PagedStreamSource(DataSource):
         return PagedStreamReader(self.options)
 
 
-def land_batch(spark: SparkSession, batch: DataFrame, landing_root: str, log: str, run_date: dt.date) -> None:
-    """Write each page of a micro-batch as one JSON array file; log (file_name, row_offset, record)."""
-    stats = batch.groupBy("page_start").agg(F.max("row_offset").alias("_last"))
-    rows = batch.join(stats, "page_start").withColumn(
-        "file_name", page_name(PAGE_PREFIX, F.col("page_start"), F.col("_last") + 1, F.lit(run_date))
-    )
-    pages = rows.groupBy("file_name").agg(
+def landed_cursor(spark: SparkSession, landing_root: str, start: int) -> int:
+    """The first offset from ``start`` on that no page under ``landing_root`` holds."""
+    return max(start, int(cursor_of(list_files(spark, landing_root)).first()[0]))
+
+
+def land_batch(batch: DataFrame, landing_root: str, log: str, run_date: dt.date) -> None:
+    """Log the records of a micro-batch and publish its pages from the executors.
+
+    A replayed batch publishes only what is not landed yet, also on a later day.
+    """
+    spark = batch.sparkSession
+    path = f"{log}/{uuid.uuid4().hex}"
+    batch.write.parquet(path)
+    cursor = landed_cursor(spark, landing_root, 0)
+    rows = spark.read.schema(SCHEMA).parquet(path).where(F.col("page_start") >= cursor)
+    bodies = rows.groupBy("page_start", "page_end").agg(
         F.sort_array(F.collect_list(F.struct("row_offset", "record"))).alias("_rows")
-    ).select("file_name", F.concat(F.lit("["), F.array_join(F.transform("_rows", lambda r: r["record"]), ","), F.lit("]")).alias("body"))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(landing_root)
-    fs = root.getFileSystem(conf)
-    fs.mkdirs(root)
-    for name, body in pages.orderBy("file_name").collect():  # one micro-batch: a bounded number of pages
-        target = jvm.org.apache.hadoop.fs.Path(root, name)
-        if fs.exists(target):
-            continue
-        out = fs.create(target, False)
-        try:
-            out.write(bytearray(body.encode("utf-8")))
-        finally:
-            out.close()
-    rows.select("file_name", "row_offset", "record").write.mode("append").parquet(log)
+    )
+    pages = bodies.select(
+        page_name(PAGE_PREFIX, F.col("page_start"), F.col("page_end"), F.lit(run_date)).alias("file_name"),
+        "page_start",
+        F.concat(F.lit("["), F.array_join(F.transform("_rows", lambda r: r["record"]), ","), F.lit("]")).alias("body"),
+    )
+    publish_pages(spark, pages, landing_root)
 
 
 def extract_stream(
@@ -121,28 +139,35 @@ def extract_stream(
     run_date: dt.date,
     page_size: int = 1000,
 ) -> DataFrame:
-    """Run the streaming extract until the remote has no more full pages; the landed rows."""
+    """Run the streaming extract until the remote has no more records; all rows landed under ``landing_root``.
+
+    A later run goes on behind the last landed page, whatever its date.
+    """
     spark.dataSource.register(PagedStreamSource)
     stream = (
         spark.readStream.format("paged_stream")
         .option("fetcher", json.dumps(fetcher))
-        .option("start", str(start))
+        .option("start", str(landed_cursor(spark, landing_root, start)))
         .option("page_size", str(page_size))
         .load()
     )
     query = (
-        stream.writeStream.foreachBatch(lambda b, i: land_batch(spark, b, landing_root, log, run_date))
+        stream.writeStream.foreachBatch(lambda b, i: land_batch(b, landing_root, log, run_date))
         .option("checkpointLocation", checkpoint)
         .start()
     )
-    query.processAllAvailable()
-    query.stop()
-    if query.exception() is not None:
-        raise query.exception()
     try:
-        return spark.read.parquet(log).distinct()
-    except Exception:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if not path_exists(spark, log):
         return spark.createDataFrame([], "file_name string, row_offset bigint, record string")
+    names = list_files(spark, landing_root).select(
+        start_offset("path").alias("page_start"), base_name("path").alias("file_name")
+    )
+    rows = spark.read.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(log)
+    logged = rows.select("page_start", "row_offset", "record").distinct()
+    return logged.join(names, "page_start").select("file_name", "row_offset", "record")
 
 
 def streaming_extract(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -1,24 +1,35 @@
-"""Streaming ingest and keep-best: each micro-batch is merged into the versioned processed table.
+"""Streaming ingest and keep-best over landed records, with state kept by source file.
 
-A micro-batch holds whole files (file sources never split a file across batches), so a cut-off
-file is recognised inside its batch and quarantined as a whole.
+The rows of a landed file may arrive in several micro-batches, and the row that shows it was cut off may be
+the last. So rows are kept with their file, and a file counts as a whole or not at all.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagewise.functions.names import normalize_scheme
 from pagewise.operators.reshape import normalize
-from pagewise.plans.ingest import manifest_store, processed_store, upsert_keep_best
-from pagewise.plans.landing import unreadable_paths
+from pagewise.plans.ingest import manifest_store, processed_store
+from pagewise.plans.merge import merge_keep_best
 from pagewise.session import run_dir
-from pagewise.sources.landing import json_files
-from pagewise.sources.tables import landing_listing
-from pagewise.sources.versioned import VersionedTable, write_quarantine
+from pagewise.sources.landing import all_fields_null, json_files
+from pagewise.sources.tables import landing_listing, manifest_entries
+from pagewise.sources.versioned import (
+    MANIFEST_SCHEMA,
+    VersionedTable,
+    path_exists,
+    read_text,
+    write_quarantine,
+    write_text,
+)
 from pagewise.spec import SPENDING
 
+#: A file beside the arrived rows: the folders of the table as it was before the stream.
+BEFORE = "_BEFORE"
+
 
 def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 100) -> DataFrame:
     """Landed JSON page files as a stream of records with their file path (fixed all-text schema)."""
@@ -58,29 +69,33 @@ def run_to_end(stream: DataFrame, checkpoint: str, handle_batch) -> None:
         raise query.exception()
 
 
-def merge_batch(
-    batch: DataFrame,
-    table: VersionedTable,
-    quarantine_root: str,
-    consumed: DataFrame | None = None,
-    manifest: VersionedTable | None = None,
-) -> None:
-    """Merge one micro-batch of landed records into ``table``; optionally record it in ``manifest``."""
-    if consumed is not None:
-        batch = batch.join(
-            consumed.select(normalize_scheme("path").alias("_done")),
-            normalize_scheme(SPENDING.file_column) == F.col("_done"),
-            "left_anti",
-        )
-    bad = unreadable_paths(batch)
-    write_quarantine(bad, quarantine_root, "unreadable_files")
-    good = batch.join(bad.withColumnRenamed("path", SPENDING.file_column), SPENDING.file_column, "left_anti")
-    if good.limit(1).count() == 0:
-        return
-    upsert_keep_best(table, normalize(good))
-    if manifest is not None:
-        files = good.select(F.col(SPENDING.file_column).alias("path")).distinct()
-        manifest.write(manifest.read().unionByName(files).distinct())
+def arrived_schema() -> T.StructType:
+    """Typed long rows with the file they come from and whether that record was cut off."""
+    mark = [T.StructField(SPENDING.file_column, T.StringType()), T.StructField("cut_off", T.BooleanType())]
+    return T.StructType(mark + SPENDING.long_schema.fields)
+
+
+def settle(table: VersionedTable, arrived: VersionedTable, quarantine_root: str) -> DataFrame:
+    """Merge the arrived rows of readable files into the table as it was before the stream; the readable files.
+
+    A file is unreadable if any of its rows was cut off, whenever that row arrived. Then none of its rows count,
+    also if an earlier merge had them.
+    """
+    spark = table.spark
+    before = read_text(spark, f"{arrived.root}/{BEFORE}").splitlines()
+    rows = arrived.read()
+    bad = rows.where("cut_off").select(SPENDING.file_column).distinct()
+    write_quarantine(bad.withColumnRenamed(SPENDING.file_column, "path"), quarantine_root, "unreadable_files")
+    good = readable_rows(rows, bad)
+    table.write(merge_keep_best(table.read_folders(before), good))
+    return good.select(F.col(SPENDING.file_column).alias("path")).distinct()
+
+
+def readable_rows(rows: DataFrame, bad: DataFrame) -> DataFrame:
+    """``rows`` without those of ``bad`` files, which are written first so that the planner knows their size."""
+    path = run_dir(rows.sparkSession, "unreadable")
+    bad.write.parquet(path)
+    return rows.join(rows.sparkSession.read.schema(bad.schema).parquet(path), SPENDING.file_column, "left_anti")
 
 
 def ingest_stream(
@@ -94,17 +109,36 @@ def ingest_stream(
 ) -> DataFrame:
     """Run the streaming ingest to the end of the present files and return the final table.
 
+    Micro-batches only add their rows, by file, to a table beside ``checkpoint``. One merge at the end of the run
+    writes the next version of ``table``, so the result doesn't depend on how files are split over batches. A replayed
+    batch adds rows again, which keep-best ignores. A run that ended before its merge is completed by the next.
+
     ``listing`` (optional) restricts records to listed '.json' files; ``consumed`` paths (e.g. a
     manifest from batch runs) count as already processed.
     """
+    spark = table.spark
+    arrived = VersionedTable(spark, f"{checkpoint.rstrip('/')}-rows", arrived_schema())
+    if not path_exists(spark, f"{arrived.root}/{BEFORE}"):
+        write_text(spark, f"{arrived.root}/{BEFORE}", "\n".join(table.folders()))
     if listing is not None:
         listed = json_files(listing).select(F.col("path").alias(SPENDING.file_column))
         stream = stream.join(listed, SPENDING.file_column, "left_semi")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table, f"{quarantine_root}/batch={batch_id}", consumed, manifest)
-
-    run_to_end(stream, checkpoint, handle)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if consumed is not None:
+            done = consumed.select(normalize_scheme("path").alias("_done"))
+            batch = batch.join(done, normalize_scheme(SPENDING.file_column) == F.col("_done"), "left_anti")
+        marked = batch.withColumn("cut_off", all_fields_null())
+        arrived.append(normalize(marked, keep=(SPENDING.file_column, "cut_off")))
+
+    run_to_end(stream, checkpoint, add)
+    settled = f"{arrived.current_path()}/_SETTLED"
+    if arrived.has_versions() and not path_exists(spark, settled):
+        files = settle(table, arrived, f"{quarantine_root}/{run_dir(spark, 'run').rsplit('-', 1)[-1]}")
+        if manifest is not None:
+            earlier = consumed.select("path") if consumed is not None else spark.createDataFrame([], MANIFEST_SCHEMA)
+            manifest.write(earlier.unionByName(files).distinct())
+        write_text(spark, settled)
     return table.read()
 
 
@@ -118,7 +152,7 @@ def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/checkpoint",
         f"{work}/quarantine",
         listing=landing_listing(spark, data_dir),
-        consumed=spark.read.parquet(f"{seed}/manifest_entries.parquet"),
+        consumed=manifest_entries(spark, data_dir),
         manifest=manifest_store(spark, work, f"{seed}/manifest_entries.parquet"),
     )
 

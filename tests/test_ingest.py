@@ -205,3 +205,22 @@ def test_upsert_after_append_leaves_one_row_per_key(spark, sf0001, tmp_path):
         upsert_keep_best(table, batch.limit(1), broadcast_keys_limit=limit)
         rows = table.read()
         assert rows.count() == rows.select(*SPENDING.key).distinct().count()
+
+
+def test_append_leaves_existing_files_in_place(spark, tmp_path):
+    from pagewise.sources.versioned import MANIFEST_SCHEMA, VersionedTable
+
+    def rows(*paths):
+        return spark.createDataFrame([(p,) for p in paths], MANIFEST_SCHEMA)
+
+    seed = str(tmp_path / "seed")
+    rows("a", "a").write.parquet(seed)
+    table = VersionedTable(spark, str(tmp_path / "table"), MANIFEST_SCHEMA, seed)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "seed").iterdir()}
+    table.append(rows("b"))
+    table.append(rows("a"))
+    assert sorted(r.path for r in table.read().collect()) == ["a", "a", "a", "b"]
+    assert {p: p.stat().st_mtime_ns for p in (tmp_path / "seed").iterdir()} == before
+    assert table.folders()[0] == seed and len(table.folders()) == 3 and not table.merged()
+    table.write(rows("c"))
+    assert table.merged() and [r.path for r in table.read().collect()] == ["c"]

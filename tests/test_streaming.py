@@ -96,3 +96,54 @@ def test_streaming_jobs_match_sql(spark, sf001):
     con = duck(sf001)
     assert_same(counts.streaming_high_water_mark(spark, sf001), con, STREAMING_HIGH_WATER_MARK_SQL)
     assert_same(stream_extract.streaming_extract(spark, sf001), con, extract.RESUMABLE_EXTRACT_SQL)
+
+
+def made_up_records(spark, offsets, path):
+    """A made-up remote with records at the given offsets only."""
+    spark.createDataFrame([(o, f'{{"Brnd_Name": "B{o}"}}') for o in offsets], "row_offset bigint, record string").write.parquet(path)
+    return {"kind": "table", "path": path}
+
+
+def test_extract_stream_restarts_the_next_day(spark, tmp_path):
+    """Offset 9, the last of a page, is missing; the second day the remote has grown."""
+    import datetime as dt
+
+    from pagewise.sources.landing import list_files
+
+    def run(offsets, day):
+        fetcher = made_up_records(spark, offsets, str(tmp_path / f"remote-{day}"))
+        folders = [str(tmp_path / name) for name in ("landing", "checkpoint", "log")]
+        rows = stream_extract.extract_stream(spark, fetcher, 0, *folders, dt.date(2026, 1, day), page_size=5)
+        return sorted((r.row_offset, r.file_name) for r in rows.collect()), list_files(spark, folders[0]).count()
+
+    first, files = run([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 11], 1)
+    assert [o for o, _ in first] == [0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 11] and files == 3
+    assert first[8][1] == "spending_data_5_10_2026-01-01.json" and first[10][1] == "spending_data_10_12_2026-01-01.json"
+    assert run([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 11], 2) == (first, 3)
+    third, files = run([*range(9), 10, 11, 12, 13], 3)
+    assert third[:11] == first and files == 4
+    assert third[11:] == [(12, "spending_data_12_14_2026-01-03.json"), (13, "spending_data_12_14_2026-01-03.json")]
+
+
+def test_file_split_over_batches_gives_the_batch_result(spark, tmp_path):
+    """Made-up records of a cut-off file arrive before and after the row that shows it, over two runs."""
+    columns = ["file_path", *ingest.SPENDING.wide_fields]
+    schema = ", ".join(f"`{c}` string" for c in columns)
+
+    def record(file, brand=None, spending=None):
+        return tuple({"file_path": file, "Brnd_Name": brand, "Tot_Spndng_2018": spending}.get(c) for c in columns)
+
+    parts = [
+        [record("cut.json", "A", "900"), record("good.json", "A", "5")],
+        [record("cut.json"), record("good.json", "B", "7")],
+        [record("cut.json", "C", "1")],
+    ]
+    results = []
+    for name, order in (("ahead", [0, 1, 2]), ("behind", [2, 1, 0])):
+        table = ingest.processed_store(spark, str(tmp_path / name))
+        for i in order:
+            spark.createDataFrame(parts[i], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / name / "in"))
+            stream = stream_ingest.records_stream(spark, str(tmp_path / name / "in"), "*.parquet", files_per_batch=1)
+            found = stream_ingest.ingest_stream(stream, table, str(tmp_path / name / "ck"), str(tmp_path / name / "q"))
+        results.append(sorted((r.brand_name, r.total_spending) for r in found.where("year = '2018'").collect()))
+    assert results == [[("A", 5.0), ("B", 7.0)]] * 2
