@@ -30,6 +30,12 @@ def parse_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def valid_records(records: DataFrame) -> DataFrame:
+    """The valid ones of raw (row_offset, record) in the all-text layout, without writing a quarantine."""
+    parsed = parsed_records(records).where("parsed.valid")
+    return parsed.select("row_offset", *[F.col(f"parsed.{f}").alias(f) for f in SPENDING.wide_fields])
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of records per (field, issue): unexpected, missing or not-text fields, invalid JSON."""
     parsed = parsed_records(source_records(spark, data_dir)).select("parsed.*")
@@ -44,6 +50,16 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select(F.inline(issues)).groupBy("field", "issue").agg(F.count(F.lit(1)).alias("records"))
 
 
+def _source_rows_sql() -> str:
+    fields = ", ".join(f"json_extract_string(record, '$.{c}') AS \"{c}\"" for c in SPENDING.wide_fields)
+    ok = "coalesce(CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' END, false)"
+    return f"(SELECT {fields} FROM (SELECT CASE WHEN {ok} THEN record END AS record FROM source_records WHERE {ok}))"
+
+
+#: The valid records as a subquery in the all-text layout.
+SOURCE_ROWS_SQL = _source_rows_sql()
+
+
 def _schema_drift_sql() -> str:
     names = ", ".join(f"'{c}'" for c in SPENDING.wide_fields)
     ok = "coalesce(CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' END, false)"

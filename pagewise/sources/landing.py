@@ -126,8 +126,7 @@ def json_files(listing: DataFrame) -> DataFrame:
 def read_json_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Paths from a JSON manifest of the form {"processed_files": [uri, ...]}.
 
-    Used to adopt a manifest kept as a single JSON document. A missing file, or a document
-    without the key, is the empty set; any other read error fails.
+    A missing file, or a document without the key, is the empty set; a document that can't be read fails.
     """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -135,7 +134,6 @@ def read_json_manifest(spark: SparkSession, path: str) -> DataFrame:
     empty = spark.createDataFrame([], "path string")
     if not fs.exists(p):
         return empty
-    doc = spark.read.option("multiLine", "true").option("mode", "FAILFAST").json(path)
-    if "processed_files" not in doc.columns:
-        return empty
+    schema = "processed_files array<string>"
+    doc = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
     return doc.select(F.explode("processed_files").alias("path")).distinct()
