@@ -28,7 +28,8 @@ ANCHOR = 24
 #: Bytes that are ranked at a time; longer texts are cut into overlapping pieces.
 PIECE_BYTES = 1 << 17
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_ROWS = "rank long, run long, doc long, at int, size int, known boolean"
+#: ``place`` holds the first byte, the length and whether the row is known to repeat: fewer columns make a smaller shuffle.
+_ROWS = "rank long, run long, doc long, place long"
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -144,7 +145,9 @@ def _settled_first(rows: pd.DataFrame) -> pd.DataFrame:
     first, last = k[apart[:-1]], k[apart[1:]]
     stretches = rows.iloc[first].assign(size=at[last] + size[last] - at[first], known=True)
     stretches["rank"] = mixed((doc[first] * 31 + at[first]).astype(np.uint64)).view(np.int64)
-    return pd.concat([rows[~known].assign(known=False), stretches])
+    found = pd.concat([rows[~known].assign(known=False), stretches])
+    place = found["at"].astype(np.int64) * 2**32 + found["size"].astype(np.int64) * 2 + found["known"]
+    return found[["rank", "run", "doc"]].assign(place=place)
 
 
 def _sorted_repeats(rows: DataFrame) -> DataFrame:
@@ -155,14 +158,14 @@ def _sorted_repeats(rows: DataFrame) -> DataFrame:
         for b in batches:
             if not len(b):
                 continue
-            rank, runs, doc = b["rank"].to_numpy(), b["run"].to_numpy(), b["doc"].to_numpy()
+            rank, runs, doc, place = (b[c].to_numpy() for c in ("rank", "run", "doc", "place"))
             whole = rank + runs
             starts = np.flatnonzero(np.append(True, whole[1:] != whole[:-1]))
             firsts = doc[starts]
             if whole[0] == last:
                 firsts[0] = first_doc
             last, first_doc = whole[-1], firsts[-1]
-            repeated = (doc > np.repeat(firsts, np.diff(starts, append=len(b)))) | b.known.to_numpy()
+            repeated = (doc > np.repeat(firsts, np.diff(starts, append=len(b)))) | (place & 1 == 1)
 
             starts = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
             several = np.minimum.reduceat(runs, starts) != np.maximum.reduceat(runs, starts)
@@ -170,7 +173,10 @@ def _sorted_repeats(rows: DataFrame) -> DataFrame:
             several[[0, -1]] = True  # these may go on in another batch
             unsettled = np.repeat(several, np.diff(starts, append=len(b))) & ~repeated
             found = repeated | unsettled
-            yield b.loc[found, ["doc", "at", "size"]].assign(open=unsettled[found])
+            place = place[found]
+            yield pd.DataFrame(
+                {"doc": doc[found], "at": place >> 32, "size": (place & 0xFFFFFFFF) >> 1, "open": unsettled[found]}
+            )
 
     ordered = rows.repartition("rank").sortWithinPartitions("rank", "run", "doc")
     return ordered.mapInPandas(run, "doc long, at int, size int, open boolean")
