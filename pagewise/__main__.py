@@ -7,11 +7,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from pagewise.plans import coverage, extract, graph, history, ingest, landing, models, quality, records, releases, reports, source
+from pagewise.plans import coverage, extract, graph, history, ingest, landing, models, quality, records, releases, reports, source, trends
 from pagewise.streaming import counts, extract as stream_extract, ingest as stream_ingest
 
 MODULES = (
-    reports, records, quality, landing, coverage, ingest, extract, source, graph, models, history, releases,
+    reports, records, quality, landing, coverage, ingest, extract, source, graph, models, history, releases, trends,
     stream_ingest, counts, stream_extract,
 )
 

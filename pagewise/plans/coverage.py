@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions.names import base_name, end_offset, page_name, start_offset
@@ -37,6 +37,34 @@ def landing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_runs(ranges, int(max(remote_end, landed_end)))
 
 
+def freshness(pages: DataFrame, remote_end: int, as_of: dt.date | None = None) -> DataFrame:
+    """Per UTC day up to ``as_of`` how far ``pages`` (end, modified_at) lag behind the remote, days without files included.
+
+    Pages are reduced to one row per day first; only these days are put in order.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("modified_at") / 86_400_000_000).cast("int"))
+    ends = pages.groupBy(day.alias("day")).agg(F.max("end").alias("end"))
+    last = F.lit(as_of) if as_of else F.max("day")
+    days = ends.agg(F.min("day").alias("first"), last.alias("last")).where(F.col("first") <= F.col("last"))
+    calendar = days.select(F.explode(F.sequence("first", "last")).alias("day")).join(ends, "day", "left")
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    advanced = F.col("end") > F.coalesce(F.max("end").over(before), F.lit(-1))
+    marked = calendar.select("day", F.max("end").over(so_far).alias("landed_end"), F.when(advanced, F.col("day")).alias("advance"))
+    behind = F.lit(remote_end).cast("bigint") - F.col("landed_end")
+    age = F.date_diff("day", F.max("advance").over(so_far))
+    return marked.select(
+        "day", "landed_end", F.lit(remote_end).cast("bigint").alias("remote_end"), behind.alias("behind"), age.alias("age_days")
+    ).withColumn("stalled", (F.col("behind") > 0) & (F.col("age_days") >= 1))
+
+
+def landing_freshness(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per day, how far the landed records lag behind the remote's end and how long since they advanced."""
+    pages = page_ranges(landing_listing(spark, data_dir)).where(F.col("size_bytes") > 0)
+    remote_end = source_records(spark, data_dir).agg(F.max("row_offset") + 1).first()[0] or 0
+    return freshness(pages, int(remote_end), as_of)
+
+
 def duplicate_landings(spark: SparkSession, data_dir: str, block: int = 1000) -> DataFrame:
     """Pairs of page files whose offset ranges intersect, with the intersection."""
     ranges = page_ranges(landing_listing(spark, data_dir)).select(F.col("path").alias("id"), "start", "end")
@@ -139,6 +167,14 @@ SELECT interval_start, interval_end, covered,
   CASE WHEN covered THEN (SELECT count(*) FROM q WHERE q.s < interval_end AND q.e > interval_start) ELSE 0 END AS file_count
 FROM iv"""
 
+LANDING_FRESHNESS_SQL = f"""WITH q AS (SELECT *, CAST(modified_at AS DATE) AS d FROM ({_qualifying_sql()}) WHERE size_bytes > 0),
+c AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM q),
+r AS (SELECT day, (SELECT max(e) FROM q WHERE d <= day) AS landed_end FROM c),
+t AS (SELECT *, (SELECT coalesce(max(row_offset) + 1, 0) FROM source_records) AS remote_end,
+  CAST(day - (SELECT min(o.day) FROM r o WHERE o.landed_end = r.landed_end) AS INTEGER) AS age_days FROM r)
+SELECT day, landed_end, remote_end, remote_end - landed_end AS behind, age_days, remote_end > landed_end AND age_days >= 1 AS stalled
+FROM t"""
+
 DUPLICATE_LANDINGS_SQL = f"""WITH q AS ({_qualifying_sql()})
 SELECT a.path AS path_a, b.path AS path_b, greatest(a.s, b.s) AS overlap_start, least(a.e, b.e) AS overlap_end,
   a.s = b.s AND a.e = b.e AS same_range
