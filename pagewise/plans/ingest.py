@@ -21,7 +21,7 @@ from pagewise.plans.landing import new_files_of, unreadable_paths
 from pagewise.plans.merge import merge_keep_best, merged_spending, normalized_batch
 from pagewise.plans.records import readable_listed_records
 from pagewise.plans.sql import keep_best_sql, merged_sql, normalize_sql
-from pagewise.session import run_dir
+from pagewise.session import run_dir, stored
 from pagewise.sources.landing import json_files, list_files, read_landed_pages
 from pagewise.sources.tables import landed_records, landing_listing, processed_table
 from pagewise.sources.versioned import MANIFEST_SCHEMA, VersionedTable, write_quarantine
@@ -106,6 +106,7 @@ def ingest_new_files(
     new = new_files_of(listing, old)
     if new.limit(1).count() == 0:
         return IngestResult(table.read(), table.current_path(), 0, 0, None)
+    new = stored(new, "new-files")
     new_paths = new.select(F.col("path").alias(SPENDING.file_column))
     bad = unreadable_paths(records.join(new_paths, SPENDING.file_column, "left_semi"))
     report = new.join(bad.withColumn("unreadable", F.lit(True)), "path", "left").select(

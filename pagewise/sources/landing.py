@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.functions.json_record import parse_record
-from pagewise.session import run_dir
+from pagewise.session import stored
 from pagewise.sources.paged import raw_elements
 from pagewise.spec import SPENDING, DatasetSpec
 
@@ -112,10 +112,7 @@ def readable_records(records: DataFrame, spec: DatasetSpec = SPENDING) -> DataFr
     The unreadable paths are found first and written to the session's shared folder. The planner then
     knows their size: it broadcasts them while they are few, and the records are not shuffled.
     """
-    path = run_dir(records.sparkSession, "unreadable")
-    bad = unreadable_files(records, spec)
-    bad.write.parquet(path)
-    return records.join(records.sparkSession.read.schema(bad.schema).parquet(path), spec.file_column, "left_anti")
+    return records.join(stored(unreadable_files(records, spec), "unreadable"), spec.file_column, "left_anti")
 
 
 def json_files(listing: DataFrame) -> DataFrame:

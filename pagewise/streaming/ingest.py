@@ -14,7 +14,7 @@ from pagewise.functions.names import normalize_scheme
 from pagewise.operators.reshape import normalize
 from pagewise.plans.ingest import manifest_store, processed_store
 from pagewise.plans.merge import merge_keep_best
-from pagewise.session import run_dir
+from pagewise.session import run_dir, stored
 from pagewise.sources.landing import all_fields_null, json_files
 from pagewise.sources.tables import landing_listing, manifest_entries
 from pagewise.sources.versioned import (
@@ -84,20 +84,13 @@ def settle(table: VersionedTable, arrived: VersionedTable, quarantine_root: str)
     spark = table.spark
     before = read_text(spark, f"{arrived.root}/{BEFORE}").splitlines()
     rows = arrived.read()
-    bad = rows.where("cut_off").select(SPENDING.file_column).distinct()
+    bad = stored(rows.where("cut_off").select(SPENDING.file_column).distinct(), "unreadable")
     write_quarantine(bad.withColumnRenamed(SPENDING.file_column, "path"), quarantine_root, "unreadable_files")
-    good = readable_rows(rows, bad)
+    good = rows.join(bad, SPENDING.file_column, "left_anti")
     table.write(merge_keep_best(table.read_folders(before), good))
     return good.select(F.col(SPENDING.file_column).alias("path")).distinct()
 
 
-def readable_rows(rows: DataFrame, bad: DataFrame) -> DataFrame:
-    """``rows`` without those of ``bad`` files, which are written first so that the planner knows their size."""
-    path = run_dir(rows.sparkSession, "unreadable")
-    bad.write.parquet(path)
-    return rows.join(rows.sparkSession.read.schema(bad.schema).parquet(path), SPENDING.file_column, "left_anti")
-
-
 def ingest_stream(
     stream: DataFrame,
     table: VersionedTable,

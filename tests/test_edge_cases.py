@@ -19,6 +19,11 @@ CASTS = [
     ("12", 12, 12.0, None),
     (" 12 ", 12, 12.0, None),
     ("12.", 12, 12.0, None),
+    (".5", 0, 0.5, None),
+    ("-.5", 0, -0.5, None),
+    (".0", 0, 0.0, None),
+    (".", 0, None, None),
+    ("+", None, None, None),
     ("12.7", 12, 12.7, None),
     ("-12.7", -12, -12.7, None),
     ("1e3", None, 1000.0, None),
