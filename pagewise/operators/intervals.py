@@ -53,32 +53,33 @@ def coverage_runs(ranges: DataFrame, universe_end: int) -> DataFrame:
     )
 
 
-def overlapping_pairs(ranges: DataFrame, block: int) -> DataFrame:
+def overlapping_pairs(ranges: DataFrame) -> DataFrame:
     """Unordered pairs of distinct ranges that intersect, without a cross join.
 
-    ``ranges`` has id, start, end. Each range is listed under every fixed-width offset block it
-    touches (about length / ``block`` + 1 rows per range), candidate pairs meet by equi-join on the
-    block, and a pair is kept only in the block holding the start of its intersection, so every
-    pair appears once.
+    ``ranges`` has id, start, end. Each range is cut into aligned pieces whose lengths are powers of two, at most two per length,
+    so a range of any length gives few rows. Where two ranges meet, a piece of one lies in a piece of the other. So pieces
+    meet equal pieces, and the larger blocks around the pieces of other ranges, by equi-join. A pair is kept only at the
+    piece that holds the start of its intersection, so it appears once.
     """
-    spread = ranges.select(
-        "id",
-        "start",
-        "end",
-        F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block))).alias("_b"),
-    )
-    a = spread.select(*[F.col(c).alias(f"a_{c}") for c in ["id", "start", "end"]], F.col("_b"))
-    b = spread.select(*[F.col(c).alias(f"b_{c}") for c in ["id", "start", "end"]], F.col("_b"))
-    lo = F.greatest("a_start", "b_start")
-    hi = F.least("a_end", "b_end")
-    return (
-        a.join(b, "_b")
-        .where((F.col("a_id") < F.col("b_id")) & (lo < hi) & (F.floor(lo / block) == F.col("_b")))
-        .select(
-            F.col("a_id").alias("id_a"),
-            F.col("b_id").alias("id_b"),
-            lo.alias("overlap_start"),
-            hi.alias("overlap_end"),
-            ((F.col("a_start") == F.col("b_start")) & (F.col("a_end") == F.col("b_end"))).alias("same_range"),
-        )
+    longest = ranges.agg(F.max(F.col("end") - F.col("start"))).first()[0] or 0
+    levels = ranges.select("id", "start", "end", F.explode(F.sequence(F.lit(0), F.lit(int(longest).bit_length()))).alias("level"))
+    first, last = F.expr("-shiftright(-start, level)"), F.expr("shiftright(end, level)")
+    inside = F.array(F.when(first % 2 != 0, first), F.when(last % 2 != 0, last - 1))
+    pieces = levels.where(first < last).select("*", F.explode(inside).alias("piece")).where("piece is not null")
+    edges = F.array_distinct(F.array(F.expr("shiftright(start, level)"), F.expr("shiftright(end - 1, level)")))
+    cut = (F.expr("shiftleft(piece, level)") < F.col("start")) | (F.expr("shiftleft(piece + 1, level)") > F.col("end"))
+    around = levels.select("*", F.explode(edges).alias("piece")).where(cut)
+
+    a = pieces.select("level", "piece", *[F.col(c).alias(f"a_{c}") for c in ("id", "start", "end")])
+    b = pieces.withColumn("equal", F.lit(True)).unionByName(around.withColumn("equal", F.lit(False)))
+    b = b.select("level", "piece", "equal", *[F.col(c).alias(f"b_{c}") for c in ("id", "start", "end")])
+    lo, hi = F.greatest("a_start", "b_start"), F.least("a_end", "b_end")
+    once = (~F.col("equal") & (F.col("a_id") != F.col("b_id"))) | (F.col("a_id") < F.col("b_id"))
+    met = a.join(b, ["level", "piece"]).withColumns({"lo": lo, "hi": hi})
+    return met.where(once & (F.col("lo") < F.col("hi")) & (F.expr("shiftright(lo, level)") == F.col("piece"))).select(
+        F.least("a_id", "b_id").alias("id_a"),
+        F.greatest("a_id", "b_id").alias("id_b"),
+        F.col("lo").alias("overlap_start"),
+        F.col("hi").alias("overlap_end"),
+        ((F.col("a_start") == F.col("b_start")) & (F.col("a_end") == F.col("b_end"))).alias("same_range"),
     )

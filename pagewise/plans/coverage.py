@@ -65,10 +65,10 @@ def landing_freshness(spark: SparkSession, data_dir: str, as_of: dt.date | None
     return freshness(pages, int(remote_end), as_of)
 
 
-def duplicate_landings(spark: SparkSession, data_dir: str, block: int = 1000) -> DataFrame:
+def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of page files whose offset ranges intersect, with the intersection."""
     ranges = page_ranges(landing_listing(spark, data_dir)).select(F.col("path").alias("id"), "start", "end")
-    return overlapping_pairs(ranges, block).select(
+    return overlapping_pairs(ranges).select(
         F.col("id_a").alias("path_a"), F.col("id_b").alias("path_b"), "overlap_start", "overlap_end", "same_range"
     )
 

@@ -46,3 +46,21 @@ def test_dominance_counts_with_many_slices(spark):
     got = {r.id: r.overtaken for r in dominance_counts(df, blocks=7, buckets=5).collect()}
     for i, x, y in pts:
         assert got[i] == sum(1 for _, x2, y2 in pts if x2 > x and y2 < y)
+
+
+def test_overlapping_pairs_equal_brute_force(spark):
+    import random
+
+    from pagewise.operators.intervals import overlapping_pairs
+
+    rng = random.Random(1)
+    ranges = [(f"r{i:02d}", s, s + rng.choice([1, 2, 7, 8, 30])) for i in range(60) for s in [rng.randint(-20, 200)]]
+    ranges += [("huge", 3, 10**12), ("twin", 3, 10**12), ("far", 10**12 - 1, 10**12 + 5)]
+    expected = sorted(
+        (*sorted((a[0], b[0])), max(a[1], b[1]), min(a[2], b[2]), a[1:] == b[1:])
+        for i, a in enumerate(ranges)
+        for b in ranges[:i]
+        if max(a[1], b[1]) < min(a[2], b[2])
+    )
+    found = overlapping_pairs(spark.createDataFrame(ranges, "id string, start bigint, end bigint"))
+    assert sorted(tuple(r) for r in found.collect()) == expected
