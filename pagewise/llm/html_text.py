@@ -6,7 +6,8 @@ punctuation marks per node are averaged by path, smoothed over neighbouring path
 fraction of their standard deviation. The article is every <article> or <main> that holds text of the
 remaining paths or, on pages without them, the innermost element that holds all such text and all
 titles and paragraphs. All of its blocks are returned, short ones too, except for elements that mark themselves as
-something else: menus, footers, sidebars, notices, adverts, forms, scripts and reader comments.
+something else: menus, footers, sidebars, notices, adverts, forms, scripts and reader comments. Headings are never
+judged by their names, and a form around the article is no form to fill in.
 """
 
 from __future__ import annotations
@@ -36,17 +37,23 @@ IMPLIED_END = {
     "option": ("select",),
 }
 DROPPED = frozenset(
-    """aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select style
+    """aside audio button canvas datalist dialog footer head iframe menu nav noscript object script select style
     svg template textarea title video""".split()
 )
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 #: Names that mark an element's class or id as something other than the article.
 MARKS = (
-    "ad|ads|advert|advertisement|adverts|banner|breadcrumb|breadcrumbs|comment|comments|consent|cookie|cookies|discussion|"
+    "ad|ads|adsbygoogle|advert|advertisement|adverts|banner|breadcrumb|breadcrumbs|comment|commentform|commentlist|comments|consent|cookie|cookies|discussion|"
     "disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|promotion|related|replies|"
     "responses|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget"
 )
 MARKED = re.compile(rf"(?:^|\s)(?!(?:has|no|with|without)[-_])(?:(?:{MARKS})(?:[-_]\S*)?|\S*[-_](?:{MARKS}))(?=\s|$)", re.I)
+#: An article names its topics too, so only the beginning of its names counts; an anchor's name must match as a whole.
+MARKED_ARTICLE = re.compile(rf"(?:^|\s)(?:{MARKS})(?:[-_]\S*)?(?=\s|$)", re.I)
+MARKED_ANCHOR = re.compile(rf"\s*(?:{MARKS})\s*", re.I)
+NEVER_MARKED = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
+#: Where a joined name such as siteFooter has its next word.
+NEXT_WORD = re.compile(r"(?<=[a-z])(?=[A-Z])")
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
 #: Paths below this fraction of the standard deviation of all path scores are no content.
 THRESHOLD = 0.8
@@ -54,26 +61,41 @@ THRESHOLD = 0.8
 PROSE = ("h1", "h2", "p")
 
 
+def marked(tag: str, classes: str, name: str, in_article: bool) -> bool:
+    """Do an element's class and id say that it is something other than the article?"""
+    if tag in NEVER_MARKED:
+        return False
+    if tag == "section" and in_article and not classes:
+        return MARKED_ANCHOR.fullmatch(name) is not None
+    pattern = MARKED_ARTICLE if tag == "article" else MARKED
+    return pattern.search(NEXT_WORD.sub("-", f"{classes} {name}")) is not None
+
+
 class Page(HTMLParser):
-    """Collects the text blocks of a page: (tag path, enclosing elements, text)."""
+    """Collects the text blocks of a page as (element, text), and for each block element its tag, parent and tag path.
+
+    Element 0 stands for the page. Parents have smaller numbers than what they hold.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, dropped with all it holds
-        self.blocks: list[tuple[str, tuple[int, ...], str]] = []
-        self.tags: dict[int, str] = {}
+        self.open: list[tuple[str, int, bool]] = []  # tag, innermost block element, dropped with all it holds
+        self.blocks: list[tuple[int, str]] = []
+        self.tags, self.parents, self.paths = [""], [0], [0]
+        self.path_numbers: dict[tuple[int, str], int] = {}
+        self.articles = 0  # open <article> and <main> elements
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            holders = [(tag, n) for tag, n, _ in self.open if tag in BLOCKS]
-            self.blocks.append(("/".join(t for t, _ in holders), tuple(n for _, n in holders), text))
+            self.blocks.append((self.open[-1][1] if self.open else 0, text))
 
     def close_from(self, at: int) -> None:
         if any(tag in BLOCKS for tag, _, _ in self.open[at:]):
             self.end_block()
+        self.articles -= sum(tag in ("article", "main") for tag, _, _ in self.open[at:])
         del self.open[at:]
 
     def close_open(self, tags: tuple[str, ...], within: tuple[str, ...]) -> None:
@@ -96,17 +118,23 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         given = dict(attrs)
-        named = f"{given.get('class') or ''} {given.get('id') or ''}"
         dropped = (
             bool(self.open and self.open[-1][2])
             or tag in DROPPED
-            or (tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open))
+            or (tag == "header" and not self.articles)
             or (given.get("role") or "").lower() in DROPPED_ROLES
             or "hidden" in given
-            or (tag not in ("html", "body", "main") and MARKED.search(named) is not None)
+            or marked(tag, given.get("class") or "", given.get("id") or "", self.articles > 0)
         )
-        self.tags[len(self.tags)] = tag
-        self.open.append((tag, len(self.tags) - 1, dropped))
+        element = self.open[-1][1] if self.open else 0
+        if tag in BLOCKS:
+            path = self.path_numbers.setdefault((self.paths[element], tag), len(self.path_numbers) + 1)
+            self.tags.append(tag)
+            self.parents.append(element)
+            self.paths.append(path)
+            element = len(self.tags) - 1
+        self.articles += tag in ("article", "main")
+        self.open.append((tag, element, dropped))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -121,10 +149,10 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
-def content_paths(blocks: list[tuple[str, tuple[int, ...], str]]) -> set[str]:
-    """The tag paths whose nodes are long and punctuated enough to be content."""
-    totals: dict[str, list[int]] = {}
-    for path, _, text in blocks:
+def content_paths(blocks: list[tuple[int, str]]) -> set[int]:
+    """The tag paths of ``blocks`` (path, text) whose nodes are long and punctuated enough to be content."""
+    totals: dict[int, list[int]] = {}
+    for path, text in blocks:
         entry = totals.setdefault(path, [0, 0, 0])
         entry[0] += 1
         entry[1] += len(text)
@@ -139,22 +167,47 @@ def content_paths(blocks: list[tuple[str, tuple[int, ...], str]]) -> set[str]:
     return {path for path, s in zip(totals, score) if s >= min(THRESHOLD * score.std(), score.max())}
 
 
+def without_forms(page: Page) -> list[tuple[int, str]]:
+    """The blocks outside forms to fill in. A form with a title or an article, or most of the text, is the page's frame."""
+    size, framing = [0] * len(page.tags), [tag in ("article", "main", "h1") for tag in page.tags]
+    for element, text in page.blocks:
+        size[element] += len(text)
+    for element in range(len(page.tags) - 1, 0, -1):
+        size[page.parents[element]] += size[element]
+        framing[page.parents[element]] |= framing[element]
+    dropped = [False] * len(page.tags)
+    for element in range(1, len(page.tags)):
+        to_fill_in = page.tags[element] == "form" and not framing[element] and 2 * size[element] <= size[0]
+        dropped[element] = dropped[page.parents[element]] or to_fill_in
+    return [(element, text) for element, text in page.blocks if not dropped[element]]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; '' if there is none."""
     page = Page()
     page.feed(html or "")
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = without_forms(page)
+    if not blocks:
         return ""
-    paths = content_paths(page.blocks)
-    content = [holders for path, holders, _ in page.blocks if path in paths]
-    chosen = {n for holders in content for n in holders if page.tags[n] in ("article", "main")}
-    if not chosen:  # the innermost element, other than a paragraph, that holds all content
-        content += [holders for path, holders, _ in page.blocks if path.rpartition("/")[2] in PROSE]
-        shared = set(content[0]).intersection(*content[1:])
-        chosen = set(sorted(n for n in shared if page.tags[n] in ("body", "div", "section", "td"))[-1:])
-    return "\n".join(text for _, holders, text in page.blocks if not chosen or chosen.intersection(holders))
+    paths = content_paths([(page.paths[element], text) for element, text in blocks])
+    holds = [0] * len(page.tags)  # blocks with content in each element
+    for element, _ in blocks:
+        holds[element] += page.paths[element] in paths
+    in_prose = [0] * len(page.tags)  # the same with titles and paragraphs
+    for element, _ in blocks:
+        in_prose[element] += (page.paths[element] in paths) + (page.tags[element] in PROSE)
+    for element in range(len(page.tags) - 1, 0, -1):
+        holds[page.parents[element]] += holds[element]
+        in_prose[page.parents[element]] += in_prose[element]
+    kept = [tag in ("article", "main") and n > 0 for tag, n in zip(page.tags, holds)]
+    if not any(kept):  # the innermost element, other than a paragraph, that holds all content
+        frames = ("", "body", "div", "section", "td")
+        kept[max(e for e, n in enumerate(in_prose) if n == in_prose[0] and page.tags[e] in frames)] = True
+    for element in range(1, len(page.tags)):
+        kept[element] |= kept[page.parents[element]]
+    return "\n".join(text for element, text in blocks if kept[element])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

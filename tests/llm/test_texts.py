@@ -160,3 +160,31 @@ def test_every_page_has_a_row(spark):
     )
     got = {(r.page_id, r.url, r.text, r.n_chars) for r in extract_main_text(pages).collect()}
     assert got == {(1, "u", "A.", 2), (None, None, "", 0)}
+
+
+PROSE = "<h1>Title</h1><p>" + "A made-up sentence, long enough to count. " * 5 + "</p>"
+PROSE_TEXT = "Title\n" + " ".join(["A made-up sentence, long enough to count."] * 5)
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f'<article class="post category-social">{PROSE}</article>', PROSE_TEXT),
+        (f'<form action="/page"><div>{PROSE}</div></form>', PROSE_TEXT),
+        (
+            f'<article>{PROSE}<h2 id="related-work">Related work</h2><section id="notice-period"><p>Short.</p></section></article>',
+            PROSE_TEXT + "\nRelated work\nShort.",
+        ),
+        (
+            f'<article>{PROSE}<div class="siteFooter">1</div><ins class="adsbygoogle">2</ins>'
+            '<ol class="commentlist"><li>3</li></ol><form><label>4</label></form></article>',
+            PROSE_TEXT,
+        ),
+    ],
+)
+def test_names_of_elements_do_not_cost_the_article(html, text):
+    assert main_text(html) == text
+
+
+def test_deeply_nested_page():
+    assert main_text("<div>x " * 20_000).count("x") == 20_000
