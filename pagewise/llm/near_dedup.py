@@ -6,10 +6,10 @@ filled; in the later rounds each bin takes from all shingles, so none can stay e
 in a bin about as often as their Jaccard similarity. Documents that agree in all bins of some band are
 candidates.
 
-Equal sets are joined first. In a bucket of candidates each one is compared with the bucket's first
-member only. Buckets that this leaves in several components get the missing comparisons between
-the components, so links are complete. Finer sketches, compared in blocks of bounded size, rule out most
-of these comparisons before any text is read again.
+Equal sets are joined first. In a bucket of candidates each one is compared with the bucket's centre only,
+the member that shares the most buckets with others. Buckets that this leaves in several components get the
+missing comparisons between the components, so links are complete. All buckets in which the same component
+prevails are settled together by finer sketches, which rule out most comparisons before any text is read again.
 """
 
 from __future__ import annotations
@@ -29,12 +29,12 @@ from pagewise.operators.contraction import linked_components
 
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
-#: Members of a bucket that one task compares with the first member at a time.
+#: Members of a bucket that one task compares with the centre at a time.
 GROUP_ROWS = 256
 #: Bins of the sketches that settle most comparisons between the components of a bucket.
 FINE_BINS = 4096
-#: Members of a bucket in a block; one task compares two blocks at a time.
-BLOCK_ROWS = 1024
+#: Documents in a block; one task compares two blocks at a time.
+BLOCK_ROWS = 4096
 _EMPTY = np.uint64(2**64 - 1)
 _HALF = np.uint64(32)
 
@@ -167,45 +167,86 @@ def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
         yield rest
 
 
-def similar_across(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs (a, b) of ids between the components of two blocks (or inside one) whose fine sketches are close.
+def similar_across(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs (a, b) of ids between strays and the other rows of a block whose fine sketches are close.
 
     Similar sets differ in a known share of the bits; five standard deviations more are allowed, so a pair at
-    exactly the wanted similarity is missed less than once in a million times.
+    exactly the wanted similarity is missed less than once in a million times. Where the closest pair of two
+    components is as far on the safe side, it stands for all pairs of the two.
     """
-    ids, label, part, n = (group[c].to_numpy() for c in ("id", "label", "part", "n"))
-    labels, sizes = np.unique(label, return_counts=True)
-    few = np.flatnonzero(label != labels[sizes.argmax()])  # every wanted pair has a member outside the largest component
-    bits = np.unpackbits(np.frombuffer(b"".join(group.fine), np.uint8).reshape(len(ids), -1), axis=1)
-    signs = bits.astype(np.float32) * 2 - 1
-    differing = (FINE_BINS - signs[few] @ signs.T) / 2
+    home = block.home.iloc[0]
+    signs = np.unpackbits(np.frombuffer(b"".join(block.fine), np.uint8).reshape(len(block), -1), axis=1).astype(np.float32) * 2 - 1
+    asks = block.asks.to_numpy()
+    ids, label, n = (block[c].to_numpy()[~asks] for c in ("id", "label", "n"))
     share = (1 - percent / 100) / 2  # bins with different values have equal bits half the time
-    near = differing <= FINE_BINS * share + 5 * (FINE_BINS * share * (1 - share)) ** 0.5
-    near &= label[few, None] != label
-    near &= part[few, None] + part == group.low.iloc[0] + group.high.iloc[0]
-    near &= 100 * np.minimum(n[few, None], n) >= percent * np.maximum(n[few, None], n)
-    one, other = np.nonzero(near)
-    one, other = ids[few[one]], ids[other]
-    return pd.DataFrame({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+    expected, margin = FINE_BINS * share, 5 * (FINE_BINS * share * (1 - share)) ** 0.5
+    found = []
+    strays = np.flatnonzero(asks)
+    for some in np.array_split(strays, len(strays) // 256 + 1):
+        own_id, own_label, own_n = (block[c].to_numpy()[some, None] for c in ("id", "label", "n"))
+        differing = (FINE_BINS - signs[some] @ signs[~asks].T) / 2
+        near = (differing <= expected + margin) & (own_label != label)
+        near &= (label == home) | (own_id < ids)  # two strays ask for each other
+        near &= 100 * np.minimum(own_n, n) >= percent * np.maximum(own_n, n)
+        one, other = np.nonzero(near)
+        labels = np.sort([own_label[one, 0], label[other]], axis=0)
+        found.append(np.stack([own_id[one, 0], ids[other], *labels, differing[near].astype(np.int64)]))
+    one, other, low, high, differing = np.concatenate(found, axis=1)
+    order = np.lexsort((differing, high, low))
+    one, other, low, high, differing = (x[order] for x in (one, other, low, high, differing))
+    closest = np.ones(len(one), bool)
+    closest[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+    certain = differing[closest] <= expected - margin
+    wanted = closest | ~certain[np.cumsum(closest) - 1]
+    return pd.DataFrame({"a": np.minimum(one, other)[wanted], "b": np.maximum(one, other)[wanted]})
+
+
+def pairs_across(members: DataFrame, fine: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Pairs of ``members`` (home, id, label) of one home that may be similar and link different labels.
+
+    Home is the label that prevails. Each wanted pair has a stray, a member with another label. Strays and all
+    members are dealt to blocks, and each block of strays meets each block of members in one task. With few strays
+    nearly every sketch is sent once.
+    """
+    stray = F.col("label") != F.col("home")
+    counts = members.groupBy("home").agg(
+        F.ceil(F.count("id") / block_rows).cast("int").alias("parts"),
+        F.ceil(F.count_if(stray) / block_rows).cast("int").alias("stray_parts"),
+    )
 
+    def dealt(parts: str):
+        return F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
 
-def pairs_across(members: DataFrame, fine: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ``members`` (bucket, id, label, parts) of one bucket with different labels that may be similar.
+    def each(parts: str):
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
-    A bucket is dealt to ``parts`` blocks, and each two of its blocks meet in one task.
-    """
-    blocks = (
-        members.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("bucket", "id", "label", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    )
-    keys = ["bucket", "low", "high"]
+    known = members.join(counts.where("stray_parts > 0"), "home")
+    row = ["home", "id", "label"]
+    asked = known.select(*row, F.lit(False).alias("asks"), dealt("parts").alias("part"), each("stray_parts").alias("stray_part"))
+    asking = known.where(stray).select(*row, F.lit(True).alias("asks"), each("parts").alias("part"), dealt("stray_parts").alias("stray_part"))
+    keys = ["home", "part", "stray_part"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in whole_groups(batches, keys):
-            yield similar_across(group, percent)
+        for block in whole_groups(batches, keys):
+            if block.asks.any():
+                yield similar_across(block, percent)
 
-    return blocks.join(fine, "id").repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, "a long, b long").distinct()
+    blocks = asked.unionByName(asking).join(fine, "id")
+    return blocks.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, "a long, b long").distinct()
+
+
+def with_centres(buckets: DataFrame) -> DataFrame:
+    """(bucket, id, centre) for the ``buckets`` (bucket, id) with several members.
+
+    The centre is the member with the most company over all its buckets. In a group of edited copies that is one
+    with few edits, to which most others are similar, and it is the same one in most buckets of the group.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("id").alias("size")).where("size > 1")
+    shared = staged(buckets.join(sizes, "bucket"), "shared-buckets")
+    company = shared.groupBy("id").agg(F.sum("size").alias("company"))
+    rank = F.struct((-F.col("company")).alias("company"), F.col("id").alias("id"))
+    centres = shared.join(company, "id").groupBy("bucket").agg(F.min(rank)["id"].alias("centre"))
+    return staged(shared.select("bucket", "id").join(centres, "bucket"), "centres")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -224,20 +265,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "distinct-sets",
     )
     buckets = staged(crowded(sets.select("id", F.explode("bands").alias("bucket")).select("bucket", "id")), "buckets")
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    members = staged(buckets.join(shared.drop("last"), "bucket"), "shared-buckets")
-    near_first = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = staged(confirmed(near_first, docs, size, percent), "links")
+    members = with_centres(buckets).where("id != centre")
+    near_centre = members.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    links = staged(confirmed(near_centre, docs, size, percent), "links")
 
     labels = linked_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
-    others = members.where("id != first").join(labels, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("label"))
+    others = staged(members.join(labels, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("label")), "labelled")
+    shares = others.groupBy("bucket", "label").agg((-F.count("id")).alias("n"))
     split = (
-        others.groupBy("bucket")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count("id") / BLOCK_ROWS).cast("int").alias("parts"))
-        .where("low != high")
-        .select("bucket", "parts")
+        shares.groupBy("bucket")
+        .agg(F.min(F.struct("n", "label"))["label"].alias("home"), F.count("label").alias("labels"))
+        .where("labels > 1")
+        .select("bucket", "home")
     )
-    open_members = staged(others.join(split, "bucket"), "split-buckets")
+    open_members = staged(others.join(split, "bucket").select("home", "id", "label").distinct(), "open-members")
     fine = staged(fine_sketches(docs, open_members.select("id").distinct(), size), "fine-sketches")
     missing = pairs_across(open_members, fine, percent)
     late = staged(confirmed(missing, docs, size, percent), "late-links")

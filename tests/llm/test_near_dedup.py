@@ -121,11 +121,33 @@ def test_leaks_in_odd_rows(spark):
     assert contaminated(docs, items.limit(0)).count() == 0
 
 
-def test_blocks_of_a_bucket_meet_in_every_combination(spark):
-    """Equal texts under different labels must all be found, however many blocks their bucket has."""
-    docs = spark.createDataFrame([(i, "one two three four five six") for i in range(30)], "doc_id long, text string")
+@pytest.mark.parametrize("block_rows", [7, 4096])
+def test_components_of_a_home_meet_in_every_block(spark, copies, block_rows):
+    """Every similar pair under different labels is found, or another pair links the same two labels."""
+    rows = [(i, t) for i, t in copies[72:222]]  # the large group of near copies, many of them close to the threshold
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
     fine = fine_sketches(docs, docs.selectExpr("doc_id as id"), 4)
-    for parts in (1, 4):
-        members = docs.selectExpr("7L as bucket", "doc_id as id", "doc_id % 3 as label", f"{parts} as parts")
-        found = {(r.a, r.b) for r in pairs_across(members, fine, 80).collect()}
-        assert found == {(a, b) for b in range(30) for a in range(b) if a % 3 != b % 3}
+    label = {i: 500 if i % 3 else i for i, _ in rows}
+    members = spark.createDataFrame([(500, i, x) for i, x in label.items()], "home long, id long, label long")
+    found = {(r.a, r.b) for r in pairs_across(members, fine, 80, block_rows).collect()}
+    sets = {i: shingle_set(t, 4) for i, t in rows}
+    similar = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    linked = {frozenset((label[a], label[b])) for a, b in found & similar}
+    assert all(len(pair) == 2 for pair in linked)
+    assert linked == {frozenset((label[a], label[b])) for a, b in similar if label[a] != label[b]}
+
+
+def test_large_group_just_below_the_threshold(spark):
+    """Made-up copies of one text; those with most edits are just too far from all others."""
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    rows = []
+    for i in range(300):
+        words = list(base)
+        for at in rng.sample(range(200), 2 + i % 3):
+            words[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    want = brute_force_components(rows, 4)
+    assert 10 < len(set(want.values())) < 290
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, size=4).collect()} == want
