@@ -138,13 +138,13 @@ def test_components_of_a_home_meet_in_every_block(spark, copies, block_rows):
 
 
 def test_large_group_just_below_the_threshold(spark):
-    """Made-up copies of one text; those with most edits are just too far from all others."""
+    """Made-up copies of one text; many of those with more edits are just too far from all others."""
     rng = random.Random(11)
     base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
     rows = []
     for i in range(300):
         words = list(base)
-        for at in rng.sample(range(200), 2 + i % 3):
+        for at in rng.sample(range(200), 3 + i % 2 * 2):
             words[at] = f"x{rng.randrange(10**6)}"
         rows.append((i, " ".join(words)))
     want = brute_force_components(rows, 4)
