@@ -265,7 +265,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "distinct-sets",
     )
     buckets = staged(crowded(sets.select("id", F.explode("bands").alias("bucket")).select("bucket", "id")), "buckets")
-    members = with_centres(buckets).where("id != centre")
+    centred = with_centres(buckets)
+    # Most documents have no candidates, so the texts to compare are fetched once, not in every step below.
+    compared = staged(centred.select("id").distinct(), "compared-ids")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = staged(docs.join(compared, F.col("doc_id") == F.col("id"), "left_semi"), "compared-texts")
+    members = centred.where("id != centre")
     near_centre = members.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     links = staged(confirmed(near_centre, docs, size, percent), "links")
 
