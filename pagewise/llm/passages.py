@@ -28,8 +28,22 @@ ANCHOR = 24
 #: Bytes that are ranked at a time; longer texts are cut into overlapping pieces.
 PIECE_BYTES = 1 << 17
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-#: ``place`` holds the first byte, the length and whether the row is known to repeat: fewer columns make a smaller shuffle.
-_ROWS = "rank long, run long, doc long, place long"
+#: ``place`` holds the first byte, the length and whether the row is known to repeat. Bytes that differ from row to row stand
+#: side by side, from the upper end of ``rank`` to the lower end of ``place``, so the rest compresses well in the shuffle.
+_ROWS = "rank long, run long, place long, doc long"
+#: Bits of an anchor's rank that are sent. Equal ones of different anchors only cost a closer look.
+ANCHOR_BITS = 48
+
+
+def packed_place(at: np.ndarray, size: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """One number: from its lower end ``known``, 7 bits of ``size``, ``at``, and the rest of ``size``."""
+    at, size = at.astype(np.int64), size.astype(np.int64)
+    return (size >> 7) << 40 | at << 8 | (size & 127) << 1 | known
+
+
+def unpacked_place(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``at``, ``size`` and ``known`` of packed places."""
+    return place >> 8 & 0xFFFFFFFF, (place >> 40 & 0xFFFFFF) << 7 | place >> 1 & 127, place & 1 == 1
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -112,7 +126,7 @@ class Pieces:
         shape = mixed(((last - first) * self.length + at - first).astype(np.uint64))
         # The first and the last string overlap, so together they cover the run.
         run = _pair(_pair(self.ranks(first, self.length), self.ranks(last, self.length)), shape)
-        return self.rows(anchors[at], run, first, last)
+        return self.rows(anchors[at] << np.uint64(64 - ANCHOR_BITS), run, first, last)
 
 
 def _in_pieces(texts: Iterator[tuple[int, int, bytes]], length: int) -> Iterator[Pieces]:
@@ -146,8 +160,8 @@ def _settled_first(rows: pd.DataFrame) -> pd.DataFrame:
     stretches = rows.iloc[first].assign(size=at[last] + size[last] - at[first], known=True)
     stretches["rank"] = mixed((doc[first] * 31 + at[first]).astype(np.uint64)).view(np.int64)
     found = pd.concat([rows[~known].assign(known=False), stretches])
-    place = found["at"].astype(np.int64) * 2**32 + found["size"].astype(np.int64) * 2 + found["known"]
-    return found[["rank", "run", "doc"]].assign(place=place)
+    place = packed_place(*(found[c].to_numpy() for c in ("at", "size")), found["known"].to_numpy(bool))
+    return found.assign(place=place)[["rank", "run", "place", "doc"]]
 
 
 def _sorted_repeats(rows: DataFrame) -> DataFrame:
@@ -159,13 +173,14 @@ def _sorted_repeats(rows: DataFrame) -> DataFrame:
             if not len(b):
                 continue
             rank, runs, doc, place = (b[c].to_numpy() for c in ("rank", "run", "doc", "place"))
+            at, size, known = unpacked_place(place)
             whole = rank + runs
             starts = np.flatnonzero(np.append(True, whole[1:] != whole[:-1]))
             firsts = doc[starts]
             if whole[0] == last:
                 firsts[0] = first_doc
             last, first_doc = whole[-1], firsts[-1]
-            repeated = (doc > np.repeat(firsts, np.diff(starts, append=len(b)))) | (place & 1 == 1)
+            repeated = (doc > np.repeat(firsts, np.diff(starts, append=len(b)))) | known
 
             starts = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
             several = np.minimum.reduceat(runs, starts) != np.maximum.reduceat(runs, starts)
@@ -173,10 +188,7 @@ def _sorted_repeats(rows: DataFrame) -> DataFrame:
             several[[0, -1]] = True  # these may go on in another batch
             unsettled = np.repeat(several, np.diff(starts, append=len(b))) & ~repeated
             found = repeated | unsettled
-            place = place[found]
-            yield pd.DataFrame(
-                {"doc": doc[found], "at": place >> 32, "size": (place & 0xFFFFFFFF) >> 1, "open": unsettled[found]}
-            )
+            yield pd.DataFrame({"doc": doc[found], "at": at[found], "size": size[found], "open": unsettled[found]})
 
     ordered = rows.repartition("rank").sortWithinPartitions("rank", "run", "doc")
     return ordered.mapInPandas(run, "doc long, at int, size int, open boolean")
