@@ -225,7 +225,9 @@ def repeated_places(docs: DataFrame, length: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.octet_length("text") >= length)
     runs = staged(_sorted_repeats(texts.mapInPandas(in_runs, _ROWS)), "repeated-runs")
     strings = _with_places(texts, runs.where("open"), "inner").mapInPandas(in_strings, _ROWS)
-    return runs.where("not open").drop("open").unionByName(_sorted_repeats(strings).where("not open").drop("open"))
+    # Written before they meet the texts again, so that the shuffles behind them can be freed.
+    found = staged(_sorted_repeats(strings).where("not open").drop("open"), "repeated-strings")
+    return runs.where("not open").drop("open").unionByName(found)
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
