@@ -34,6 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its filesystem and is a folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create the small file ``path``; fails if it exists."""
     fs, p = _fs(spark, path)

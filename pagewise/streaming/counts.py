@@ -15,11 +15,13 @@ from pagewise.functions.text import tokenize
 from pagewise.plans.landing import file_stats, is_page_name, landing_day
 from pagewise.session import run_dir
 from pagewise.sources.landing import json_files
-from pagewise.sources.tables import landed_records
+from pagewise.sources.tables import landed_records, table_files
+from pagewise.sources.versioned import path_exists
 from pagewise.streaming.ingest import records_stream
 
 
-def _run_update_log(aggregated: DataFrame, checkpoint: str, log: str) -> None:
+def _run_update_log(aggregated: DataFrame, checkpoint: str, log: str) -> DataFrame:
+    """Run an aggregated stream to the end of its input; every row logged so far, none if no file ever arrived."""
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(log)
 
@@ -33,14 +35,16 @@ def _run_update_log(aggregated: DataFrame, checkpoint: str, log: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    spark = aggregated.sparkSession
+    if not path_exists(spark, log):
+        return spark.createDataFrame([], aggregated.schema)
+    return spark.read.schema(aggregated.schema).parquet(log)
 
 
 def word_count_stream(stream: DataFrame, text_col: str, checkpoint: str, log: str) -> DataFrame:
     """Run a word count over a stream to the end of its input; (word, count) as of now."""
     counts = stream.select(F.explode(tokenize(text_col)).alias("word")).groupBy("word").count()
-    _run_update_log(counts, checkpoint, log)
-    spark = stream.sparkSession
-    return spark.read.parquet(log).groupBy("word").agg(F.max("count").alias("count"))
+    return _run_update_log(counts, checkpoint, log).groupBy("word").agg(F.max("count").alias("count"))
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str, text_col: str = "Gnrc_Name") -> DataFrame:
@@ -62,14 +66,12 @@ def listing_stream(spark: SparkSession, folder: str, name_glob: str = "*") -> Da
 def streaming_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract cursor and the number of listing entries seen, maintained as entries arrive."""
     work = run_dir(spark, "streaming_high_water_mark")
-    stream = listing_stream(spark, data_dir, "landing_files.parquet")
+    stream = listing_stream(spark, *table_files(spark, data_dir, "landing_files"))
     running = stream.agg(
         F.max(F.when(is_page_name(), end_offset("path"))).alias("_end"),
         F.count(F.lit(1)).alias("files_seen"),
     )
-    log = f"{work}/cursor"
-    _run_update_log(running, f"{work}/checkpoint", log)
-    return spark.read.parquet(log).agg(
+    return _run_update_log(running, f"{work}/checkpoint", f"{work}/cursor").agg(
         F.greatest(F.coalesce(F.max("_end"), F.lit(0)), F.lit(0)).cast("bigint").alias("next_offset"),
         F.coalesce(F.max("files_seen"), F.lit(0)).cast("bigint").alias("files_seen"),
     )
@@ -89,9 +91,7 @@ def streaming_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("records"),
         )
     )
-    log = f"{work}/counts"
-    _run_update_log(counts, f"{work}/checkpoint", log)
-    return spark.read.parquet(log).groupBy("landing_day").agg(
+    return _run_update_log(counts, f"{work}/checkpoint", f"{work}/counts").groupBy("landing_day").agg(
         F.max("files").alias("files"), F.max("empty_files").alias("empty_files"), F.max("records").alias("records")
     )
 

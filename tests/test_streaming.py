@@ -147,3 +147,20 @@ def test_file_split_over_batches_gives_the_batch_result(spark, tmp_path):
             found = stream_ingest.ingest_stream(stream, table, str(tmp_path / name / "ck"), str(tmp_path / name / "q"))
         results.append(sorted((r.brand_name, r.total_spending) for r in found.where("year = '2018'").collect()))
     assert results == [[("A", 5.0), ("B", 7.0)]] * 2
+
+
+def in_folders(spark, data_dir, folder, *names):
+    """The tables as folders of several files each."""
+    for name in names:
+        spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_cursor_stream_reads_a_listing_of_several_files(spark, sf0001, tmp_path):
+    data = in_folders(spark, sf0001, tmp_path, "landing_files")
+    same(counts.streaming_high_water_mark(spark, data), counts.streaming_high_water_mark(spark, sf0001))
+
+
+def test_cursor_stream_without_any_file_starts_at_zero(spark, tmp_path):
+    (tmp_path / "landing_files.parquet").mkdir()
+    assert counts.streaming_high_water_mark(spark, str(tmp_path)).collect() == [(0, 0)]
