@@ -80,7 +80,7 @@ def streaming_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, empty files and records per landing day as listing entries arrive, late ones included."""
     work = run_dir(spark, "streaming_landing_counts")
-    stream = json_files(listing_stream(spark, data_dir, "landing_files.parquet"))
+    stream = json_files(listing_stream(spark, *table_files(spark, data_dir, "landing_files")))
     per_file = file_stats(landed_records(spark, data_dir)).select("path", F.col("records").alias("_n"))
     counts = (
         stream.join(per_file, "path", "left")

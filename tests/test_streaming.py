@@ -164,3 +164,8 @@ def test_cursor_stream_reads_a_listing_of_several_files(spark, sf0001, tmp_path)
 def test_cursor_stream_without_any_file_starts_at_zero(spark, tmp_path):
     (tmp_path / "landing_files.parquet").mkdir()
     assert counts.streaming_high_water_mark(spark, str(tmp_path)).collect() == [(0, 0)]
+
+
+def test_landing_counts_stream_reads_tables_of_several_files(spark, sf0001, tmp_path):
+    data = in_folders(spark, sf0001, tmp_path, "landing_files", "spending_records")
+    same(counts.streaming_landing_counts(spark, data), landing.landing_by_day(spark, sf0001))
