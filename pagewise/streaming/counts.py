@@ -50,7 +50,7 @@ def word_count_stream(stream: DataFrame, text_col: str, checkpoint: str, log: st
 def streaming_word_count(spark: SparkSession, data_dir: str, text_col: str = "Gnrc_Name") -> DataFrame:
     """Running word counts over a text column of the landed records, read as a stream."""
     work = run_dir(spark, "streaming_word_count")
-    stream = records_stream(spark, data_dir, "spending_records.parquet")
+    stream = records_stream(spark, *table_files(spark, data_dir, "spending_records"))
     return word_count_stream(stream, text_col, f"{work}/checkpoint", f"{work}/counts")
 
 

@@ -16,7 +16,7 @@ from pagewise.plans.ingest import manifest_store, processed_store
 from pagewise.plans.merge import merge_keep_best
 from pagewise.session import run_dir, stored
 from pagewise.sources.landing import all_fields_null, json_files
-from pagewise.sources.tables import landing_listing, manifest_entries
+from pagewise.sources.tables import landing_listing, manifest_entries, table_files
 from pagewise.sources.versioned import (
     MANIFEST_SCHEMA,
     VersionedTable,
@@ -140,7 +140,7 @@ def streaming_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_dir(spark, "streaming_ingest")
     seed = data_dir.rstrip("/")
     return ingest_stream(
-        records_stream(spark, seed, "spending_records.parquet"),
+        records_stream(spark, *table_files(spark, data_dir, "spending_records")),
         processed_store(spark, work, f"{seed}/processed_spending.parquet"),
         f"{work}/checkpoint",
         f"{work}/quarantine",
@@ -154,7 +154,7 @@ def streaming_keep_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best row per drug, manufacturer and year, maintained as landed records stream in."""
     work = run_dir(spark, "streaming_keep_best")
     return ingest_stream(
-        records_stream(spark, data_dir, "spending_records.parquet"),
+        records_stream(spark, *table_files(spark, data_dir, "spending_records")),
         processed_store(spark, work),
         f"{work}/checkpoint",
         f"{work}/quarantine",

@@ -169,3 +169,10 @@ def test_cursor_stream_without_any_file_starts_at_zero(spark, tmp_path):
 def test_landing_counts_stream_reads_tables_of_several_files(spark, sf0001, tmp_path):
     data = in_folders(spark, sf0001, tmp_path, "landing_files", "spending_records")
     same(counts.streaming_landing_counts(spark, data), landing.landing_by_day(spark, sf0001))
+
+
+def test_record_streams_read_a_table_of_several_files(spark, sf0001, tmp_path):
+    data = in_folders(spark, sf0001, tmp_path, "spending_records", "landing_files", "manifest_entries", "processed_spending")
+    same(counts.streaming_word_count(spark, data), records.word_count(spark, sf0001))
+    same(stream_ingest.streaming_keep_best(spark, data), ingest.full_reload(spark, sf0001))
+    same(stream_ingest.streaming_ingest(spark, data), ingest.incremental_ingest(spark, sf0001))
