@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pandas as pd
@@ -22,6 +23,21 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 from pagewise.session import run_dir
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most_bytes: int = 16 * 1024 * 1024):
+    """Jobs run inside pass rows to Python in batches of about ``most_bytes``.
+
+    By default only the number of rows is limited, and a batch of long texts such as page bodies can hold a whole partition.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(most_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def open_folder(path: str):
     """(file system, path on it) as the executors reach ``path``."""
     return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "/", path)))
@@ -109,7 +125,8 @@ def publish_pages(spark: SparkSession, pages: DataFrame, landing_root: str) -> D
     landing_root, folder = landing_root.rstrip("/"), f"_prepared-{uuid.uuid4().hex[:12]}"
     spark.dataSource.register(PageFiles)
     sink = pages.select("file_name", "page_start", "body").write.format("page_files").mode("append")
-    sink.option("landing", landing_root).option("folder", folder).save()
+    with small_batches(spark):
+        sink.option("landing", landing_root).option("folder", folder).save()
     fs, root = open_folder(landing_root)
     stop = next((int(f.base_name) for f in fs.get_file_info(FileSelector(f"{root}/{folder}-stop"))), None)
     names = pages.select("file_name", "page_start")

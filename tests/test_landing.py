@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pagewise.plans import landing
+from pagewise.sources.page_files import small_batches
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -39,3 +42,19 @@ def test_landing_day_ignores_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_page_bodies_reach_python_in_small_batches(spark):
+    """Made-up pages of up to one megabyte, all in one partition."""
+    pages = spark.range(40).coalesce(1).select(F.col("id").alias("page_start"), F.repeat(F.col("id").cast("string"), 1 << 19).alias("body"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows]})
+
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    with small_batches(spark, 8 << 20):
+        found = [r.rows for r in pages.mapInArrow(sizes, "rows bigint").collect()]
+    assert sum(found) == 40 and max(found) <= 20
+    assert spark.conf.get(key) == before
