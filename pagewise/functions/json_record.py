@@ -51,7 +51,7 @@ def _text(value) -> str | None:
 
 def _encodable(text: str) -> str:
     """``text`` with each half of a broken surrogate pair replaced by U+FFFD, as UTF-8 has none."""
-    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+    return text if text.isascii() else text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def parsed_schema(fields: list[str]) -> T.StructType:

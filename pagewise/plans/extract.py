@@ -23,6 +23,8 @@ from pagewise.sources.tables import landing_listing, source_records
 from pagewise.spec import PAGE_PREFIX
 
 DEFAULT_RUN_DATE = dt.date(2025, 12, 31)
+#: Waves grow until each task reads so many pages, so that a large remote doesn't take one Spark job per few pages.
+MOST_PAGES_PER_TASK = 64
 OUTPUT_SCHEMA = "file_name string, row_offset bigint, record string"
 
 
@@ -37,19 +39,21 @@ def paged_read_waves(
 ) -> DataFrame:
     """All records from ``start`` up to the first page without any, staged wave by wave.
 
+    The first wave has ``wave_pages`` pages, one per task; each wave after it has twice as many, up to a limit.
     With ``past_gaps`` a page without records is no end as long as the remote has later ones.
     """
-    wave_pages = wave_pages or max(4, spark.sparkContext.defaultParallelism * 2)
-    offset, wave = start, 0
+    tasks = wave_pages or max(4, spark.sparkContext.defaultParallelism * 2)
+    offset, wave, per_task = start, 0, 1
     while True:
         path = f"{staging}/wave={wave:06d}"
-        read_pages(spark, fetcher, offset, page_size, wave_pages).write.mode("errorifexists").parquet(path)
+        wave_pages = tasks * per_task
+        read_pages(spark, fetcher, offset, page_size, wave_pages, per_task).write.mode("errorifexists").parquet(path)
         counts = dict(
             spark.read.parquet(path).groupBy("page_start").count().collect()
         )  # at most wave_pages rows
         pages = [offset + i * page_size for i in range(wave_pages)]
         stop = next((p for p in pages if not counts.get(p)), None)
-        offset, wave = offset + wave_pages * page_size, wave + 1
+        offset, wave, per_task = offset + wave_pages * page_size, wave + 1, min(2 * per_task, MOST_PAGES_PER_TASK)
         if stop is not None and past_gaps and (later := next_offset(fetcher, offset)) is not None:
             offset, stop = later - (later - start) % page_size, None
         elif stop is not None:

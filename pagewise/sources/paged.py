@@ -1,7 +1,7 @@
 """The paged remote source: records addressed by offset, served page by page.
 
-``PagedSource`` is a Python Data Source (format ``paged``) with one input partition per page, so
-pages are fetched in parallel on the executors. What serves the pages is pluggable through a small
+``PagedSource`` is a Python Data Source (format ``paged``) with one input partition per page or per run
+of pages, so pages are fetched in parallel on the executors. What serves the pages is pluggable through a small
 JSON fetcher description:
 
 * ``{"kind": "http", "url": ...}``: a REST endpoint taking ``offset`` and ``size`` and returning a
@@ -15,6 +15,7 @@ Each output row is (page_start, row_offset, record) with the record's raw JSON t
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -37,18 +38,23 @@ def raw_elements(text: str) -> list[str]:
         at = end
 
 
+def table_rows(fetcher: dict, start: int, end: int) -> Iterator[tuple[int, str]]:
+    """Records [start, end) of a table snapshot as (row_offset, raw JSON text), read in small batches and in no fixed order."""
+    import pyarrow.dataset as ds
+
+    offset = ds.field("row_offset")
+    scan = ds.dataset(fetcher["path"], format="parquet").scanner(
+        ["row_offset", "record"], (offset >= start) & (offset < end), batch_size=4096, batch_readahead=1, fragment_readahead=1
+    )
+    for batch in scan.to_batches():
+        yield from zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+
+
 def fetch_page(fetcher: dict, offset: int, size: int) -> list[tuple[int, str]]:
     """Records [offset, offset + size) as (row_offset, raw JSON text), in offset order."""
     kind = fetcher.get("kind")
     if kind == "table":
-        import pyarrow.dataset as ds
-
-        table = ds.dataset(fetcher["path"], format="parquet").to_table(
-            columns=["row_offset", "record"],
-            filter=(ds.field("row_offset") >= offset) & (ds.field("row_offset") < offset + size),
-        )
-        rows = sorted(zip(table.column("row_offset").to_pylist(), table.column("record").to_pylist()))
-        return [(int(o), r) for o, r in rows]
+        return sorted(table_rows(fetcher, offset, offset + size))
     if kind == "http":
         import urllib.parse
         import urllib.request
@@ -76,32 +82,40 @@ def next_offset(fetcher: dict, offset: int) -> int | None:
 
 
 class PagePartition(InputPartition):
-    """One page of the remote, identified by its first offset."""
+    """Consecutive pages of the remote: offsets [start, end)."""
 
-    def __init__(self, start: int):
-        super().__init__(start)
-        self.start = start
+    def __init__(self, start: int, end: int):
+        super().__init__((start, end))
+        self.start, self.end = start, end
 
 
 class PagedReader(DataSourceReader):
-    """Reads one page per input partition."""
+    """Reads ``pages_per_task`` consecutive pages per input partition."""
 
     def __init__(self, options: dict):
         self.fetcher = json.loads(options["fetcher"])
         self.start = int(options.get("start", 0))
         self.page_size = int(options.get("page_size", 1000))
         self.pages = int(options.get("pages", 1))
+        self.pages_per_task = int(options.get("pages_per_task", 1))
 
     def partitions(self):
-        return [PagePartition(self.start + i * self.page_size) for i in range(self.pages)]
+        end, step = self.start + self.pages * self.page_size, self.pages_per_task * self.page_size
+        return [PagePartition(at, min(at + step, end)) for at in range(self.start, end, step)]
 
     def read(self, partition):
-        # A service may answer with fewer records than asked for; only an empty answer ends the page.
-        offset, end = partition.start, partition.start + self.page_size
-        while offset < end and (rows := fetch_page(self.fetcher, offset, end - offset)):
-            for offset, record in rows:
-                yield (partition.start, offset, record)
-            offset += 1
+        if self.fetcher.get("kind") == "table":
+            # One scan for all pages, since each scan decodes whole row groups.
+            for offset, record in table_rows(self.fetcher, partition.start, partition.end):
+                yield (offset - (offset - self.start) % self.page_size, offset, record)
+            return
+        for start in range(partition.start, partition.end, self.page_size):
+            # A service may answer with fewer records than asked for; only an empty answer ends the page.
+            offset, end = start, start + self.page_size
+            while offset < end and (rows := fetch_page(self.fetcher, offset, end - offset)):
+                for offset, record in rows:
+                    yield (start, offset, record)
+                offset += 1
 
 
 class PagedSource(DataSource):
@@ -123,8 +137,8 @@ def register(spark) -> None:
     spark.dataSource.register(PagedSource)
 
 
-def read_pages(spark, fetcher: dict, start: int, page_size: int, pages: int):
-    """A DataFrame of ``pages`` pages from ``start`` (lazy; one partition per page)."""
+def read_pages(spark, fetcher: dict, start: int, page_size: int, pages: int, pages_per_task: int = 1):
+    """A DataFrame of ``pages`` pages from ``start`` (lazy; ``pages_per_task`` pages per partition)."""
     register(spark)
     return (
         spark.read.format("paged")
@@ -132,5 +146,6 @@ def read_pages(spark, fetcher: dict, start: int, page_size: int, pages: int):
         .option("start", str(start))
         .option("page_size", str(page_size))
         .option("pages", str(pages))
+        .option("pages_per_task", str(pages_per_task))
         .load()
     )

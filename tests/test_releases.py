@@ -8,6 +8,7 @@ import json
 import pytest
 
 from pagewise.plans import history, ingest, releases
+from pagewise.plans.extract import paged_read_waves
 from pagewise.plans.landing import new_files_of
 from pagewise.sources.json_manifest import JsonManifest
 from pagewise.sources.landing import list_files
@@ -111,3 +112,15 @@ def test_json_manifest_is_replaced_after_the_table(spark, sf0001, tmp_path):
     (tmp_path / "broken.json").write_text('{"processed_files": ["a"')
     with pytest.raises(Exception, match="(?i)malformed"):
         JsonManifest(spark, str(tmp_path / "broken.json")).read().collect()
+
+
+def test_large_remote_is_read_in_few_growing_waves(spark, tmp_path):
+    """Made-up records with a gap; pages of two records would take 100 waves of the same size."""
+    offsets = [*range(700), *range(740, 840)]
+    rows = [(o, f"r{o}") for o in offsets]
+    spark.createDataFrame(rows, "row_offset bigint, record string").repartition(3).write.parquet(str(tmp_path / "remote"))
+    fetcher = {"kind": "table", "path": str(tmp_path / "remote")}
+    read = paged_read_waves(spark, fetcher, 0, 2, str(tmp_path / "pages"), wave_pages=4, past_gaps=True)
+    assert sorted(map(tuple, read.collect())) == rows
+    assert len(list((tmp_path / "pages").glob("wave=*"))) < 10
+    assert spark.read.parquet(str(tmp_path / "pages")).where("page_start != row_offset - row_offset % 2").count() == 0
